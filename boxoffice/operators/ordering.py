@@ -32,11 +32,13 @@ def running_sum(df: DataFrame, keys: list[str], order_col: str, value: Column |
     tagged = df.withColumn("_bkt", _bucket(order_col, width)).withColumn("_val", v.cast("bigint"))
     totals = tagged.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bkt",
+    offsets = totals.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_bkt").alias("_o_bkt"),
                             F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
     within = (Window.partitionBy(*keys, "_bkt").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, 0))
-    return (tagged.join(offsets, [*keys, "_bkt"])
+    # NULL keys form a group of their own, as in the window functions.
+    on = [tagged["_bkt"] == offsets["_o_bkt"]] + [tagged[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    return (tagged.join(offsets, on).drop(*[f"_o_{k}" for k in keys], "_o_bkt")
             .withColumn(out, (F.col("_off") + F.sum("_val").over(within)).cast("bigint"))
             .drop("_bkt", "_val", "_off"))
 
