@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.operators import ordering
+from boxoffice.session import materialize
 
 FOLD_SCHEMA = "request_id bigint, accepted boolean"
 
@@ -54,15 +55,15 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame) -> DataFrame:
     demand = g.groupBy("id_event").agg(F.sum("size").alias("_demand"))
     ev = (demand.join(free_seats, "id_event", "left")
           .select("id_event", "free", (F.col("_demand") <= F.col("free")).alias("_roomy")))
-    g = g.join(ev, "id_event")
+    g = materialize(g.join(ev, "id_event"))
 
     member_rows = g.select("request_id", "id_event", F.explode("members").alias("m"))
     shared_members = (member_rows.groupBy("id_event", "m").count().filter(F.col("count") > 1)
                       .select("id_event", "m"))
     overlapping = (member_rows.join(shared_members, ["id_event", "m"], "left_semi")
                    .select("request_id").distinct().withColumn("_overlaps", F.lit(True)))
-    g = (g.join(overlapping, "request_id", "left")
-         .withColumn("_overlaps", F.coalesce("_overlaps", F.lit(False))))
+    g = materialize(g.join(overlapping, "request_id", "left")
+                    .withColumn("_overlaps", F.coalesce("_overlaps", F.lit(False))))
 
     direct = g.filter(F.col("_roomy") & ~F.col("_overlaps")).select(
         "request_id", F.lit(True).alias("accepted"))
@@ -72,7 +73,7 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame) -> DataFrame:
     folded = to_fold.groupBy("id_event").applyInPandas(_fold, FOLD_SCHEMA)
     decided = direct.unionByName(folded)
 
-    taken = (g.select("request_id", "id_event", "size", "free")
+    taken = materialize(g.select("request_id", "id_event", "size", "free")
              .join(decided, "request_id")
              .withColumn("_taken", F.when(F.col("accepted"), F.col("size")).otherwise(F.lit(0))))
     return (ordering.running_sum(taken, ["id_event"], "request_id", "_taken", "_used")

@@ -46,3 +46,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared working folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a decision table feeds several later steps, so that the plan
+    above it is not run again for each of them, and so that lost executors
+    recompute from the checkpoint instead of from the sources.
+    """
+    return df.checkpoint(eager=True)
