@@ -55,3 +55,19 @@ def assign_ids(df: DataFrame, order_col: str, high_water: Column | int, out: str
     hw = F.lit(high_water) if isinstance(high_water, int) else high_water
     return (rank(df, [], order_col, "_rank", width)
             .withColumn(out, (hw + F.col("_rank")).cast("bigint")).drop("_rank"))
+
+
+def running_max_before(df: DataFrame, keys: list[str], order_col: str, value: str, out: str,
+                       width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same keys with a smaller order value."""
+    tagged = df.withColumn("_bkt", _bucket(order_col, width))
+    tops = tagged.groupBy(*keys, "_bkt").agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_bkt").alias("_o_bkt"),
+                          F.max("_top").over(before).alias("_prev"))
+    within = (Window.partitionBy(*keys, "_bkt").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    on = [tagged["_bkt"] == offsets["_o_bkt"]] + [tagged[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    return (tagged.join(offsets, on).drop(*[f"_o_{k}" for k in keys], "_o_bkt")
+            .withColumn(out, F.greatest(F.col("_prev"), F.max(value).over(within)))
+            .drop("_bkt", "_prev"))
