@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxoffice.functions.columns import ci
 from boxoffice.operators import reports as R
 from boxoffice.plans import DEFAULT_AS_OF
+from boxoffice.session import work_dir
 from boxoffice.sources.tables import load_state, requests_of
 
 
@@ -102,3 +107,32 @@ def reconcile_booking_totals(spark: SparkSession, folder: str) -> DataFrame:
 def event_attendance(spark: SparkSession, folder: str) -> DataFrame:
     scans = requests_of(spark, folder, "gate_scans")
     return R.event_attendance(load_state(spark, folder), scans)
+
+
+# Door lists are printed for the day after the business day by default.
+DEFAULT_DOOR_DATE = DEFAULT_AS_OF + dt.timedelta(days=1)
+
+
+def publish_guest_lists(spark: SparkSession, folder: str, on_date=DEFAULT_DOOR_DATE,
+                        as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the guest list of each showing dated ``on_date`` to its own folder.
+
+    Lists go below ``out_dir`` (by default ``guest_lists`` in the shared working
+    folder), one ``id_event=<id>`` folder per showing; a rerun replaces only the
+    folders of the showings it writes. Returns guests and first and last surname
+    per published showing.
+    """
+    state = load_state(spark, folder)
+    day = state.showing.filter(F.col("event_date") == F.lit(on_date)).select("id_event")
+    guests = R.event_guest_list(state, as_of).join(day, "id_event", "left_semi")
+    target = out_dir or f"{work_dir(spark)}/guest_lists"
+    (guests.repartition("id_event").sortWithinPartitions(
+        "id_event", ci("surname"), ci("name"), "id_participant")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_event").parquet(target))
+    order = F.struct(ci("surname").alias("s"), ci("name").alias("n"), F.col("id_participant"))
+    return (guests.groupBy("id_event")
+            .agg(F.count(F.lit(1)).alias("guests"),
+                 F.min_by("surname", order).alias("first_surname"),
+                 F.max_by("surname", order).alias("last_surname"))
+            .select("id_event", F.col("guests").cast("bigint"), "first_surname", "last_surname"))
