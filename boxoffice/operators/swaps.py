@@ -1,0 +1,121 @@
+"""Date swaps: move a participant's ticket to another showing of the same title and price.
+
+A swap first compares the old and new showings (title ignoring case and accents,
+then current price; a missing showing makes the comparison not true, so it
+passes). It then adds the new ticket under every ticket rule (seats, age, no
+duplicate) with a new booking for the holder's account, and finally deletes the
+old ticket if there is one. Any failure in the second step leaves no trace
+(``SWAP_REJECTED``).
+
+Swaps interact only inside one class of showings (same title and price): a
+swap frees a seat of its old showing that a later swap may take. Requests are
+therefore folded in request order per class. When no showing of a class can run
+out of seats, only requests of the same participant interact, and the fold runs
+per (class, participant) instead, spreading a popular class over many tasks.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boxoffice.functions.columns import age_on, ci
+from boxoffice.operators import ordering
+from boxoffice.operators.registrations import free_seats
+from boxoffice.session import materialize
+from boxoffice.sources.tables import State
+
+FOLD_SCHEMA = "request_id bigint, swapped boolean, old_ticket_found boolean"
+
+
+def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("request_id")
+    held, sold_free, out = {}, {}, []
+    for row in pdf.itertuples(index=False):
+        for e, free in ((row.old_id_event, row.free_old), (row.new_id_event, row.free_new)):
+            if e is not None and not pd.isna(e) and e not in sold_free:
+                sold_free[e] = None if pd.isna(free) else free
+        for e, h in ((row.old_id_event, row.held_old), (row.new_id_event, row.held_new)):
+            held.setdefault((row.id_participant, e), bool(h))
+        new, old, pid = row.new_id_event, row.old_id_event, row.id_participant
+        free = sold_free.get(new)
+        ok = (not held[(pid, new)]) and (free is None or free > 0) and bool(row.age_ok)
+        found = False
+        if ok:
+            held[(pid, new)] = True
+            if free is not None:
+                sold_free[new] = free - 1
+            if held.get((pid, old), False):
+                found = True
+                held[(pid, old)] = False
+                if sold_free.get(old) is not None:
+                    sold_free[old] += 1
+        out.append((row.request_id, ok, found))
+    return pd.DataFrame(out, columns=["request_id", "swapped", "old_ticket_found"])
+
+
+def swap_event_date(state: State, swaps: DataFrame, as_of, booking_high_water: int) -> DataFrame:
+    """Decisions: request_id, requested_at, accepted, status, id_booking, old_ticket_found,
+    id_participant, id_user, old_id_event, new_id_event, price, old_booking, old_price."""
+    shows = state.showing.select("id_event", "title", "ticket_price", "min_age")
+    keyed = shows.withColumn("_t", ci("title")).withColumn("_p", F.col("ticket_price"))
+    classes = keyed.groupBy("_t", "_p").agg(F.min("id_event").alias("class_id"))
+    shows = (keyed.join(classes, ["_t", "_p"])
+             .select("id_event", "title", "ticket_price", "min_age", "class_id"))
+    old = shows.select(F.col("id_event").alias("old_id_event"), F.col("title").alias("_ot"),
+                       F.col("ticket_price").alias("_op"))
+    new = shows.select(F.col("id_event").alias("new_id_event"), F.col("title").alias("_nt"),
+                       F.col("ticket_price").alias("price"), F.col("min_age").alias("_min"),
+                       "class_id")
+    people = state.participant.select("id_participant", "id_user", "birth_date")
+    tickets = state.tickets.select("id_participant", "id_event", "id_booking", "purchase_price")
+    free = free_seats(state)
+    r = (swaps.select("request_id", "requested_at", "id_participant", "old_id_event", "new_id_event")
+         .join(old, "old_id_event", "left").join(new, "new_id_event", "left")
+         .join(people, "id_participant", "left"))
+    pre = (F.when(ci("_ot") != ci("_nt"), "TITLE_DIFFERS")
+           .when(F.col("_op") != F.col("price"), "PRICE_DIFFERS")
+           .when(F.col("id_user").isNull() | F.col("class_id").isNull(), "SWAP_REJECTED"))
+    r = r.withColumn("_pre", pre)
+    held_old = tickets.select("id_participant", F.col("id_event").alias("old_id_event"),
+                              F.col("id_booking").alias("old_booking"),
+                              F.col("purchase_price").alias("old_price"),
+                              F.lit(True).alias("held_old"))
+    held_new = tickets.select("id_participant", F.col("id_event").alias("new_id_event"),
+                              F.lit(True).alias("held_new"))
+    r = materialize(
+        r.join(held_old, ["id_participant", "old_id_event"], "left")
+        .join(held_new, ["id_participant", "new_id_event"], "left")
+        .join(free.select(F.col("id_event").alias("old_id_event"), F.col("free").alias("free_old")),
+              "old_id_event", "left")
+        .join(free.select(F.col("id_event").alias("new_id_event"), F.col("free").alias("free_new")),
+              "new_id_event", "left")
+        .withColumn("age_ok", F.coalesce(age_on("birth_date", as_of) >= F.col("_min"), F.lit(True))))
+    cand = r.filter(F.col("_pre").isNull())
+    demand = cand.groupBy("class_id", "new_id_event").agg(F.count(F.lit(1)).alias("_asks"))
+    tight = (demand.join(free.select(F.col("id_event").alias("new_id_event"), "free"),
+                         "new_id_event", "left")
+             .filter(F.col("_asks") > F.coalesce(F.col("free"), F.lit(0)))
+             .select("class_id").distinct().withColumn("_tight", F.lit(True)))
+    cand = cand.join(tight, "class_id", "left").withColumn(
+        "_group", F.when(F.col("_tight").isNotNull(), F.lit(None).cast("bigint"))
+        .otherwise(F.col("id_participant")))
+    fold_cols = ["request_id", "id_participant", "old_id_event", "new_id_event", "free_old",
+                 "free_new", "held_old", "held_new", "age_ok"]
+    folded = (cand.select("class_id", "_group", *fold_cols)
+              .withColumn("held_old", F.coalesce("held_old", F.lit(False)))
+              .withColumn("held_new", F.coalesce("held_new", F.lit(False)))
+              .groupBy("class_id", "_group").applyInPandas(_fold, FOLD_SCHEMA))
+    decided = materialize(
+        r.join(folded, "request_id", "left")
+        .withColumn("accepted", F.coalesce(F.col("swapped"), F.lit(False)))
+        .withColumn("status", F.coalesce(F.col("_pre"), F.when(F.col("accepted"), "SWAPPED")
+                                         .otherwise("SWAP_REJECTED"))))
+    ids = ordering.assign_ids(decided.filter("accepted").select("request_id"), "request_id",
+                              booking_high_water, "id_booking")
+    return (decided.join(ids, "request_id", "left")
+            .select("request_id", "requested_at", "accepted", "status", "id_booking",
+                    F.coalesce(F.col("old_ticket_found"), F.lit(False)).alias("old_ticket_found"),
+                    "id_participant", "id_user", "old_id_event", "new_id_event", "price",
+                    "old_booking", "old_price"))

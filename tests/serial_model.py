@@ -344,3 +344,30 @@ def rotate_credentials(folder):
         else:
             out[r["request_id"]] = (False, "MISMATCH", None)
     return out
+
+
+def swap_event_date(folder, as_of):
+    st, out = Store(folder), {}
+    for r in requests(folder, "ticket_requests", "swap"):
+        o, n = st.shows.get(r["old_id_event"]), st.shows.get(r["new_id_event"])
+        pid = r["id_participant"]
+        p = st.people.get(pid)
+        if o is not None and n is not None and ci(o["title"]) != ci(n["title"]):
+            out[r["request_id"]] = (False, "TITLE_DIFFERS", None)
+            continue
+        if o is not None and n is not None and o["ticket_price"] != n["ticket_price"]:
+            out[r["request_id"]] = (False, "PRICE_DIFFERS", None)
+            continue
+        e = r["new_id_event"]
+        if p is None or n is None or st.sold.get(e, 0) >= n["max_seats"] \
+                or age(p["birth_date"], as_of) < n["min_age"] or (pid, e) in st.tickets:
+            out[r["request_id"]] = (False, "SWAP_REJECTED", None)
+            continue
+        st.add_ticket(pid, e)
+        b = st.new_booking()
+        old = (pid, r["old_id_event"])
+        if old in st.tickets:
+            st.tickets.discard(old)
+            st.sold[old[1]] -= 1
+        out[r["request_id"]] = (True, "SWAPPED", b)
+    return out

@@ -22,6 +22,7 @@ CASES = {
     "add_sponsorships": (batch_jobs.add_sponsorships, lambda f: M.contracts(f, "add", AS_OF)),
     "update_sponsorships": (batch_jobs.update_sponsorships, lambda f: M.contracts(f, "update", AS_OF)),
     "rotate_credentials": (batch_jobs.rotate_credentials, M.rotate_credentials),
+    "swap_event_date": (batch_jobs.swap_event_date, lambda f: M.swap_event_date(f, AS_OF)),
 }
 
 
