@@ -25,21 +25,20 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder where jobs write their tables.
+    """The shared folder where jobs write their tables and checkpoints.
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
     folder given to ``SparkContext.setCheckpointDir``), which every executor can
-    reach. Jobs never fall back to a machine-local folder.
+    reach. When none is set, a ``boxoffice_work`` folder inside the session's
+    warehouse folder (``spark.sql.warehouse.dir``, shared storage on a cluster)
+    becomes the checkpoint folder.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "No shared working folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/boxoffice_work")
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -55,4 +54,5 @@ def materialize(df):
     above it is not run again for each of them, and so that lost executors
     recompute from the checkpoint instead of from the sources.
     """
+    work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
