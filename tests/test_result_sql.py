@@ -5,7 +5,7 @@ Run on the table set with nulls, repeats and repeated keys, and on sf0.01.
 
 import pytest
 
-from boxoffice.plans import (audit_jobs, batch_jobs, group_jobs, load_jobs, reference_sql,
+from boxoffice.plans import (audit_jobs, batch_jobs, group_jobs, load_jobs, result_sql,
                              report_jobs, rule_jobs, stream_jobs)
 from tests.conftest import data_dir
 from tests.sql_compare import compare, duck
@@ -23,8 +23,8 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", result_sql.names())
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    msg = compare(job(name)(spark, folder), duck(folder), reference_sql.text(name))
+    msg = compare(job(name)(spark, folder), duck(folder), result_sql.text(name))
     assert msg is None, msg
