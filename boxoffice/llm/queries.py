@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from boxoffice.llm.packing import pack_documents
+from boxoffice.llm.quality import rate_documents
 from boxoffice.llm.token_counts import count_tokens
 
 
@@ -27,3 +28,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     return pack_documents(table(spark, folder, "documents"), word_tokenizer())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return rate_documents(table(spark, folder, "documents"))
