@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxoffice.llm.licenses import scan_licenses
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality import rate_documents
+from boxoffice.llm.secret_scan import scan_secrets
 from boxoffice.llm.token_counts import count_tokens
 
 
@@ -33,3 +35,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return rate_documents(table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, scanned into a new ledger."""
+    return scan_secrets(table(spark, folder, "documents"))
