@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxoffice.llm.decontamination import find_leaks
 from boxoffice.llm.licenses import scan_licenses
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality import rate_documents
 from boxoffice.llm.secret_scan import scan_secrets
+from boxoffice.llm.surrogates import replace_personal_data
 from boxoffice.llm.token_counts import count_tokens
 
 
@@ -45,3 +47,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, scanned into a new ledger."""
     return scan_secrets(table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced, under the key in SURROGATE_KEY if it is set."""
+    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "documents"))
