@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxoffice.llm.decontamination import find_leaks
 from boxoffice.llm.licenses import scan_licenses
+from boxoffice.llm.near_duplicates import near_duplicate_groups
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality import rate_documents
 from boxoffice.llm.secret_scan import scan_secrets
@@ -57,3 +58,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced, under the key in SURROGATE_KEY if it is set."""
     return replace_personal_data(table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
