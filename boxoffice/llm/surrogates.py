@@ -105,22 +105,24 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     left out. ``key`` is secret: with it, the same entity gets the same surrogate in later runs.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    source = source.withColumn("found", F.when(F.col("text").rlike(ANY), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
-    source = source.withColumn("list", F.xxhash64("found"))
+    has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    found = source.where(has_any).withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = stored(found.withColumn("list", F.xxhash64("found")), "personal_data")
 
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(KINDS.items()):
         kind = F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
-    lists = stored(source.where("found is not null").select("id", "list", "found").dropDuplicates(["id", "list"]), "personal_data")
+    lists = found.select("id", "list", "found").dropDuplicates(["id", "list"])
     mentions = lists.select("id", "list", F.posexplode("found").alias("n", "entity"))
     entities = stored(mentions.select("entity").distinct().withColumn("kind", F.coalesce(kind, F.lit("number"))), "entities")
     surrogates = draw_surrogates(entities, key)
     # One list of surrogates per text, in the order of its entities.
     new = (mentions.join(surrogates, "entity").groupBy(F.col("id").alias("new_id"), F.col("list").alias("new_list"))
            .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "surrogate"))), lambda s: s["surrogate"]).alias("new")))
-    joined = source.drop("found").join(stored(new, "surrogate_lists"),
-                                       F.col("id").eqNullSafe(F.col("new_id")) & (F.col("list") == F.col("new_list")), "left")
+    joined = found.select("id", "text", "list").join(
+        stored(new, "surrogate_lists"), F.col("id").eqNullSafe(F.col("new_id")) & (F.col("list") == F.col("new_list")))
     pieces = F.zip_with(F.split("text", ANY, -1), "new", lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
-    return joined.select(F.col("id").alias(id_col),
-                         F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias(text_col),
-                         F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"))
+    changed = joined.select("id", F.array_join(pieces, "").alias("text"), F.size("new").cast("long").alias("n_replaced"))
+    # Texts without personal data never leave the place where they are read.
+    same = source.where(~has_any).withColumn("n_replaced", F.lit(0).cast("long"))
+    return same.union(changed).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_replaced")
