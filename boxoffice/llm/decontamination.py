@@ -92,3 +92,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
         F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))
     return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
                        (-F.col("best.before")).cast("long").alias("start"), F.col("best.similarity").alias("similarity"))
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark item."""
+    leaks = stored(find_leaks(docs, items, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("__leak")).distinct(), "leaking_ids")
+    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("__leak")), "left_anti")

@@ -91,25 +91,32 @@ def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> D
     return source.mapInArrow(read, f"id {kind}, node long, n long, k long, prefix array<long>")
 
 
-def _sets(texts: DataFrame) -> DataFrame:
-    """``node`` and its shingles as 32-bit numbers."""
+def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Node pairs ``a``, ``b`` with the number of shingles ``shared`` and of ``all`` in either.
+
+    Each text is read once and its set, as 32-bit numbers, goes to the pairs' ``b``.
+    """
+    ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("key")).union(
+        pairs.select(F.col("b").alias("node"), F.col("b").alias("key"))).distinct()
+    # A node has at most one pair for each shingle of its prefix.
+    wanted = stored(ends.join(places.select("node", "copy"), "node").groupBy("copy", "node").agg(
+        F.collect_list("key").alias("keys")), "wanted_sets")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column(1), BLANKS, LOWER):
+            for words in words_of(batch.column(0), BLANKS, LOWER):
                 shingles, begin = shingle_sets(words)
                 flat = pa.array((shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.row, len(words.counts)),
-                                                  pa.ListArray.from_arrays(pa.array(begin, pa.int32()), flat)], names=["node", "set"])
-
-    return texts.mapInArrow(read, "node long, set array<int>")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``similarity`` of node pairs."""
-    one = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-    two = one.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
+                rows = batch.slice(words.row, len(words.counts))
+                yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), flat)],
+                                                 names=["node", "keys", "set"])
+
+    sets = docs.join(wanted, "copy").select("text", "node", "keys").mapInArrow(read, "node long, keys array<long>, set array<int>")
+    sets = stored(sets, "shingle_sets")
+    one = sets.select(F.col("node").alias("a"), F.explode("keys").alias("b"), F.col("set").alias("set_a")).where("a != b")
+    two = sets.where(F.array_contains("keys", F.col("node"))).select(F.col("node").alias("b"), F.col("set").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return two.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("all"))
+    return one.join(two, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("all"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,35 +129,35 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row per input row.
     """
     members = stored(_nodes(docs, _common_shingles(docs, text_col), id_col, text_col), "shingle_prefixes")
-    tokens = members.where("node is not null").select("node", F.explode("prefix").alias("token"))
-    # Only shingles of two or more different nodes matter; copies of one node are not told apart.
+    places = stored(members.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("copy"), F.first("n").alias("n"), F.first("k").alias("k")), "shingle_nodes")
+    # One exchange by shingle serves the smallest nodes and the join with them.
+    tokens = members.where("node is not null").select("node", F.explode("prefix").alias("token")).repartition("token").distinct()
     buckets = tokens.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    shared = stored(tokens.join(buckets.select("token", "pivot"), "token").distinct(), "shared_shingles")
-
-    wanted = shared.select("node").distinct()
-    copies = members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("id").alias("copy"))
-    texts = docs.select(F.col(id_col).alias("copy"), F.col(text_col).alias("text")).join(copies, "copy").select("node", "text")
-    sets = stored(_sets(texts).dropDuplicates(["node"]), "shingle_sets")
+    shared = stored(tokens.join(buckets.select("token", "pivot"), "token"), "shared_shingles")
 
+    texts = docs.select(F.col(id_col).alias("copy"), F.col(text_col).alias("text"))
     near = F.col("shared") * 100 >= F.col("all") * THRESHOLD
+    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * THRESHOLD  # else the lengths rule a link out
     stars = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    checked = stored(_verified(stars, sets), "checked_pairs")
+    stars = (stars.join(places.select(F.col("node").alias("a"), "n"), "a")
+             .join(places.select(F.col("node").alias("b"), F.col("n").alias("m")), "b").where(alike).select("a", "b"))
+    checked = stored(_verified(stored(stars, "star_pairs"), places, texts), "checked_pairs")
     groups = connected_components(checked.where(near))
 
     # What is left: pairs in different components, with their distance to the shingle's smallest node.
     distance = checked.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("all")).alias("far"))
-    sizes = members.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("k").alias("k"))
-    rows = (shared.where("node != pivot").join(distance, ["node", "pivot"]).join(groups, "node", "left").join(sizes, "node")
+    rows = (shared.where("node != pivot").join(distance, ["node", "pivot"], "left").join(groups, "node", "left").join(places, "node")
             .withColumn("component", F.coalesce("component", "node")))
     mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
     rows = stored(rows.join(mixed, "token", "left_semi"), "open_shingles")
     a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "far", "n", "k"))) for s in "ab")
-    left = (a.join(b, "token").where("node_a < node_b and component_a != component_b and abs(far_a - far_b) <= 0.2000001")
+    left = (a.join(b, "token").where("node_a < node_b and component_a != component_b")
+            .where("coalesce(abs(far_a - far_b) <= 0.2000001, true)")
             .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * THRESHOLD))
             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("k_a", "k_b").alias("k")).agg(F.count("*").alias("matches"))
-            # The smallest node's own shingle is counted with the others.
             .where("matches >= k").select("a", "b"))
-    more = stored(_verified(stored(left, "open_pairs"), sets).where(near), "checked_pairs")
+    more = stored(_verified(stored(left, "open_pairs"), places, texts).where(near), "checked_pairs")
     groups = connected_components(checked.where(near).select("a", "b").union(more.select("a", "b")))
 
     placed = members.select("id", "n", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -158,3 +165,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lowest = stored(placed.where("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("id").alias("lowest")), "lowest_ids")
     return placed.join(lowest, F.col("component") == F.col("c"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
+
+    Documents without words are no duplicates of each other. Repeated rows of one id are
+    reduced to one.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col)
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__kept")).distinct()
+    return docs.join(stored(first, "kept_ids"), F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id_col])

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxoffice.llm.decontamination import find_leaks
 from boxoffice.llm.licenses import scan_licenses
+from boxoffice.llm.main_text import extract_main_text
 from boxoffice.llm.near_duplicates import near_duplicate_groups
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality import rate_documents
+from boxoffice.llm.repeated_passages import remove_repeats
 from boxoffice.llm.secret_scan import scan_secrets
 from boxoffice.llm.surrogates import replace_personal_data
 from boxoffice.llm.token_counts import count_tokens
@@ -63,3 +65,13 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    return remove_repeats(table(spark, folder, "documents")).drop("kept_text")

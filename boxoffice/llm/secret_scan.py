@@ -162,5 +162,8 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule,
             F.concat(s["text"], text.substr((s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mask)).alias("text"),
             x["end"].alias("at"))).otherwise(F.struct(s["text"].alias("text"), F.greatest(s["at"], x["end"]).alias("at"))))
     masked = F.concat(state["text"], text.substr((state["at"] + 1).cast("int"), F.length(text)))
-    joined = docs.withColumn("__key", _digest(text_col)).join(cut, F.col("__key") == F.col("__blob"), "left")
-    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    # Texts that no rule matches never leave the place where they are read.
+    suspect = F.coalesce(text.rlike("|".join(f"(?:{r.pattern})" for r in rules)), F.lit(False))
+    joined = docs.where(suspect).withColumn("__key", _digest(text_col)).join(cut, F.col("__key") == F.col("__blob"), "left")
+    changed = joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    return docs.where(~suspect).union(changed)
