@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.llm.components import connected_components
-from boxoffice.llm.storage import stored
+from boxoffice.llm.storage import small_side, stored
 from boxoffice.llm.wordhash import BLANKS, LOWER, Words, mix, rolling, words_of
 
 SHINGLE_WORDS = 5
@@ -111,7 +111,7 @@ def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame
                 yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), flat)],
                                                  names=["node", "keys", "set"])
 
-    sets = docs.join(wanted, "copy").select("text", "node", "keys").mapInArrow(read, "node long, keys array<long>, set array<int>")
+    sets = docs.join(small_side(wanted), "copy").select("text", "node", "keys").mapInArrow(read, "node long, keys array<long>, set array<int>")
     sets = stored(sets, "shingle_sets")
     one = sets.select(F.col("node").alias("a"), F.explode("keys").alias("b"), F.col("set").alias("set_a")).where("a != b")
     two = sets.where(F.array_contains("keys", F.col("node"))).select(F.col("node").alias("b"), F.col("set").alias("set_b"))

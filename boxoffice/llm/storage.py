@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxoffice.session import new_output_dir
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
+    """A stored table of a few short columns, marked for broadcast if it has at most ``most_rows`` rows.
+
+    Beyond that Spark joins it by shuffling, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
