@@ -57,6 +57,21 @@ def assign_ids(df: DataFrame, order_col: str, high_water: Column | int, out: str
             .withColumn(out, (hw + F.col("_rank")).cast("bigint")).drop("_rank"))
 
 
+def number_positions(df: DataFrame, order_col: str, position_col: str, out: str,
+                     width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: 1-based number of the row by ``order_col`` and then by its position there.
+
+    Rows are counted per order value and the counts are summed up, so neither the order
+    values nor the number of positions are limited.
+    """
+    sizes = df.groupBy(F.col(order_col).alias("_value")).agg(F.count(F.lit(1)).alias("_size"))
+    upto = running_sum(sizes, [], "_value", "_size", "_upto", width)
+    within = F.row_number().over(Window.partitionBy(order_col).orderBy(position_col))
+    return (df.join(upto, df[order_col] == upto["_value"])
+            .withColumn(out, (F.col("_upto") - F.col("_size") + within).cast("bigint"))
+            .drop("_value", "_size", "_upto"))
+
+
 def running_max_before(df: DataFrame, keys: list[str], order_col: str, value: str, out: str,
                        width: int = BUCKET_WIDTH) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same keys with a smaller order value."""

@@ -242,13 +242,13 @@ def register_group_json(state: State, requests: DataFrame, as_of, booking_high_w
            | F.coalesce(age_on("p_dob", as_of) < F.col("min_age"), F.lit(False)))
     ident = ["id_user", "_ci_name", "_ci_surname", "p_dob"]
     # A person not yet stored is identified across the batch by a provisional
-    # negative id: the first (request, position) that names them.
-    provisional = (listed.filter(F.col("is_new"))
-                   .groupBy(*ident).agg(F.min(F.struct("request_id", "pos")).alias("_first")))
+    # negative id: their number by the first (request, position) that names them.
+    named = (listed.filter(F.col("is_new"))
+             .groupBy(*ident).agg(F.min(F.struct("request_id", "pos")).alias("_first"))
+             .select(*ident, F.col("_first.request_id").alias("_first_request"), F.col("_first.pos").alias("_first_pos")))
+    provisional = ordering.number_positions(named, "_first_request", "_first_pos", "_number").select(*ident, "_number")
     listed = materialize(listed.join(provisional, ident, "left")
-              .withColumn("_person", F.coalesce(
-                  F.col("match_id"),
-                  -(F.col("_first.request_id") * 100000 + F.col("_first.pos") + 1))))
+              .withColumn("_person", F.coalesce(F.col("match_id"), -F.col("_number"))))
     per_group = (listed.groupBy("request_id")
                  .agg(F.max(bad.cast("int")).alias("_bad_member"),
                       F.count(F.lit(1)).alias("_listed"),
@@ -266,10 +266,10 @@ def register_group_json(state: State, requests: DataFrame, as_of, booking_high_w
               .withColumn("_order", F.struct("request_id", "pos")))
     first = F.min("_order").over(Window.partitionBy("_person"))
     seated = seated.withColumn("created", (F.col("_person") < 0) & (F.col("_order") == first))
-    new_ids = ordering.assign_ids(
-        seated.filter("created").select((F.col("request_id") * 100000 + F.col("pos")).alias("_seq"),
-                                        "_person"),
-        "_seq", participant_high_water, "_new_pid").select("_person", "_new_pid")
+    new_ids = ordering.number_positions(
+        seated.filter("created").select("request_id", "pos", "_person"), "request_id", "pos", "_number")
+    high_water = F.lit(participant_high_water) if isinstance(participant_high_water, int) else participant_high_water
+    new_ids = new_ids.select("_person", (high_water + F.col("_number")).alias("_new_pid"))
     seated = (seated.join(new_ids, "_person", "left")
               .withColumn("id_participant", F.coalesce("match_id", "_new_pid"))
               .select("request_id", "pos", "id_participant", "created", "id_user", "name",

@@ -34,7 +34,7 @@ def load_request_logs(spark: SparkSession, folder: str) -> DataFrame:
     for log, (_, id_col, _) in S.LOGS.items():
         flagged, c = L.log_batches(spark, folder, log)
         flagged = run.write(f"flagged/{log}", flagged)
-        (flagged.repartitionByRange(id_col).sortWithinPartitions(id_col)
+        (flagged.repartitionByRange(id_col).sortWithinPartitions("kind", id_col)
          .write.mode("overwrite").partitionBy("kind").parquet(run.path(f"batches/{log}")))
         counts.append(c)
     return run.write("counts", L.union_all(counts))
