@@ -31,8 +31,10 @@ def sample_label(block: Block) -> bool:
 
 def train_labeller(pages: DataFrame, html_col: str, sample_pages: int) -> BlockLabeller:
     """A labeller fitted to ``sample_pages`` pages, the same ones in every run."""
-    sample = pages.where(F.col(html_col).isNotNull()).select(html_col, F.xxhash64(html_col).alias("order"))
-    rows = sample.orderBy("order", html_col).limit(sample_pages).collect()
+    keyed = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(html_col).alias("order"), html_col)
+    # Only hashes are sorted, and copies of a page count once, so little reaches the driver.
+    chosen = [r[0] for r in keyed.select("order").distinct().orderBy("order").limit(sample_pages).collect()]
+    rows = keyed.where(F.col("order") <= max(chosen, default=0)).dropDuplicates(["order"]).orderBy("order").select(html_col).collect()
     blocks = [read_blocks(r[0]) for r in rows]
     labels = [np.array([sample_label(b) for b in page], np.float32) for page in blocks]
     return BlockLabeller.fresh().fit([vectors(b) for b in blocks], labels)
