@@ -6,11 +6,13 @@ for any k. A document whose first shingles are common would meet many candidates
 grows with the number of common ones among them: its prefix gets longer, and a candidate
 must share more of it before the pair is verified.
 
-Documents with equal sets are one node. Within the documents that share a prefix shingle,
-each is first verified against the smallest node only, which joins large groups of copies
-with as many checks as members. Pairs left in different components are then enumerated with
-all the bounds (lengths, shared prefix shingles, distance to the common smallest node, as
-Jaccard distance is a metric) and verified, so no link between components is lost.
+Documents with equal sets are one node. Each node is first verified against one other, the
+smallest node of most of its prefix shingles, which joins large groups of copies with as many
+checks as members. Pairs left in different components are then enumerated with all the bounds
+(lengths, shared prefix shingles) and verified, so no link between components is lost.
+
+The prefix that ends first in the global order gives a sharper bound than k: those of its
+shingles that the other prefix lacks are nowhere in the other set.
 """
 
 from __future__ import annotations
@@ -63,7 +65,10 @@ def _common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``node`` (digest of the set), ``n`` (its size), ``k`` and ``prefix`` of every document."""
+    """``id``, ``node`` (digest of the set), ``n`` (its size), ``k`` and ``prefix`` of every document.
+
+    ``p`` is the number of shingles in the prefix and ``last`` the place of its last one in the global order.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,22 +78,25 @@ def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> D
                 late = np.isin(shingles, shared.value)
                 n = np.diff(begin)
                 node = mix(np.add.reduceat(np.append(mix(shingles), np.uint64(0)), begin[:-1]) + n.astype(np.uint64)) >> np.uint64(1)
-                k, prefix = np.ones(len(n), np.int64), []
+                k, p, end, prefix = np.ones(len(n), np.int64), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64), []
                 for d in range(len(n)):
                     own, last = shingles[begin[d]:begin[d + 1]], late[begin[d]:begin[d + 1]]
                     own = np.concatenate((own[~last], own[last]))
                     rare, size = len(own) - int(last.sum()), len(own) - -(-THRESHOLD * len(own) // 100)
                     k[d] = 1 + min(max(0, size + 1 - rare), MOST_MATCHES - 1, max(0, len(own) - size - 1))
                     prefix.append(own[:size + k[d]] >> np.uint64(20))
+                    if len(own):
+                        p[d] = len(np.unique(prefix[-1]))
+                        end[d] = int(prefix[-1][-1]) + (int(len(prefix[-1]) > rare) << 44)
                 at = np.concatenate(([0], np.cumsum([len(p) for p in prefix])))
                 flat = np.concatenate(prefix).astype(np.int64) if prefix else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.row, len(n)), pa.array(node.view(np.int64), mask=n == 0), pa.array(n), pa.array(k),
-                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))], names=["id", "node", "n", "k", "prefix"])
+                    [batch.column(0).slice(words.row, len(n)), pa.array(node.view(np.int64), mask=n == 0), pa.array(n), pa.array(k), pa.array(p), pa.array(end),
+                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))], names=["id", "node", "n", "k", "p", "last", "prefix"])
 
     source = docs.select(id_col, text_col)
     kind = source.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(read, f"id {kind}, node long, n long, k long, prefix array<long>")
+    return source.mapInArrow(read, f"id {kind}, node long, n long, k long, p long, last long, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     members = stored(_nodes(docs, _common_shingles(docs, text_col), id_col, text_col), "shingle_prefixes")
     places = stored(members.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("copy"), F.first("n").alias("n"), F.first("k").alias("k")), "shingle_nodes")
+        F.min("id").alias("copy"), *(F.first(c).alias(c) for c in ("n", "k", "p", "last"))), "shingle_nodes")
     # One exchange by shingle serves the smallest nodes and the join with them.
     tokens = members.where("node is not null").select("node", F.explode("prefix").alias("token")).repartition("token").distinct()
     buckets = tokens.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
@@ -139,24 +147,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("copy"), F.col(text_col).alias("text"))
     near = F.col("shared") * 100 >= F.col("all") * THRESHOLD
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * THRESHOLD  # else the lengths rule a link out
-    stars = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    stars = (stars.join(places.select(F.col("node").alias("a"), "n"), "a")
-             .join(places.select(F.col("node").alias("b"), F.col("n").alias("m")), "b").where(alike).select("a", "b"))
+    # Every node is checked against one smallest node: that of most of its shingles.
+    stars = shared.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("matches"))
+    stars = (stars.join(places.select("node", "n"), "node")
+             .join(places.select(F.col("node").alias("pivot"), F.col("n").alias("m")), "pivot").where(alike)
+             .groupBy(F.col("node").alias("a")).agg(F.max(F.struct("matches", "pivot")).alias("best")).select("a", F.col("best.pivot").alias("b")))
     checked = stored(_verified(stored(stars, "star_pairs"), places, texts), "checked_pairs")
     groups = connected_components(checked.where(near))
 
-    # What is left: pairs in different components, with their distance to the shingle's smallest node.
-    distance = checked.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("all")).alias("far"))
-    rows = (shared.where("node != pivot").join(distance, ["node", "pivot"], "left").join(groups, "node", "left").join(places, "node")
-            .withColumn("component", F.coalesce("component", "node")))
+    # What is left: pairs in different components.
+    rows = shared.join(groups, "node", "left").join(places.drop("copy"), "node").withColumn("component", F.coalesce("component", "node"))
     mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    rows = stored(rows.join(mixed, "token", "left_semi"), "open_shingles")
-    a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "far", "n", "k"))) for s in "ab")
+    rows = stored(rows.join(mixed, "token", "left_semi").drop("pivot"), "open_shingles")
+    a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "k", "p", "last"))) for s in "ab")
+    # Linked sets share at least t / (1 + t) of their summed sizes, which bounds the shingles that
+    # the one whose prefix ends first has alone. In units of 1 / (100 + THRESHOLD):
+    spare = F.when(F.col("last_a") <= F.col("last_b"), F.col("p_a") - F.col("n_a")).otherwise(F.col("p_b") - F.col("n_b"))
+    least = spare * (100 + THRESHOLD) + (F.col("n_a") + F.col("n_b")) * THRESHOLD
     left = (a.join(b, "token").where("node_a < node_b and component_a != component_b")
-            .where("coalesce(abs(far_a - far_b) <= 0.2000001, true)")
             .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * THRESHOLD))
-            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("k_a", "k_b").alias("k")).agg(F.count("*").alias("matches"))
-            .where("matches >= k").select("a", "b"))
+            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("k_a", "k_b").alias("k"), least.alias("least"))
+            .agg(F.count("*").alias("matches"))
+            .where((F.col("matches") >= F.col("k")) & (F.col("matches") * (100 + THRESHOLD) >= F.col("least"))).select("a", "b"))
     more = stored(_verified(stored(left, "open_pairs"), places, texts).where(near), "checked_pairs")
     groups = connected_components(checked.where(near).select("a", "b").union(more.select("a", "b")))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -117,6 +118,29 @@ def test_near_duplicates_form_groups(docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_groups_of_edited_copies_equal_brute_force(spark):
+    rng, rows = random.Random(5), []
+    passage = [f"p{i}" for i in range(60)]  # unrelated texts share it
+    for _ in range(40):
+        text = [f"w{rng.randrange(5000)}" for _ in range(rng.choice((8, 40, 150, 400)))]
+        text += passage if rng.random() < 0.5 else []
+        for _ in range(rng.randrange(1, 9)):
+            copy = text[:len(text) - rng.randrange(1 + len(text) // 6)]
+            for _ in range(rng.randrange(1 + len(text) // 40)):
+                copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(copy)))
+    rng.shuffle(rows)
+    sets = {d: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for d, w in ((d, t.split()) for d, t in rows)}
+    lowest = {d: d for d in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(s), lowest[d]) for d, s in sets.items()}
+    assert len(set(lowest.values())) < len(sets)
+
+
 def test_quality_statistics(docs, no_docs):
     got = by_id(rate_documents(docs))
     for i, text in enumerate(TEXTS):
