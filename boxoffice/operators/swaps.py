@@ -17,7 +17,7 @@ per (class, participant) instead, spreading a popular class over many tasks.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import age_on, ci
@@ -119,3 +119,41 @@ def swap_event_date(state: State, swaps: DataFrame, as_of, booking_high_water: i
                     F.coalesce(F.col("old_ticket_found"), F.lit(False)).alias("old_ticket_found"),
                     "id_participant", "id_user", "old_id_event", "new_id_event", "price",
                     "old_booking", "old_price"))
+
+
+def ticket_changes(accepted: DataFrame) -> DataFrame:
+    """Tickets that accepted swaps issue and give up, in order.
+
+    A ticket given up has the booking and price under which it was last issued, which may be
+    those of an earlier swap. ``stored`` marks given-up tickets that no swap has issued and
+    ``remains`` issued ones that no later swap gives up.
+    """
+    issued = accepted.select("id_participant", F.col("new_id_event").alias("id_event"), "request_id",
+                             F.lit(False).alias("given_up"), "id_booking",
+                             F.col("price").alias("purchase_price"),
+                             F.col("requested_at").alias("registration_date"))
+    ended = accepted.filter("old_ticket_found").select(
+        "id_participant", "old_id_event", "request_id", F.lit(True), "old_booking", "old_price",
+        "requested_at")
+    turn = Window.partitionBy("id_participant", "id_event").orderBy("request_id", "given_up")
+    before = {c: F.lag(c).over(turn) for c in ("given_up", "id_booking", "purchase_price")}
+    latest = {c: F.when(F.col("given_up"), F.coalesce(before[c], c)).otherwise(F.col(c)).alias(c)
+              for c in ("id_booking", "purchase_price")}
+    return issued.union(ended).select(
+        "id_participant", "id_event", "given_up", "registration_date", *latest.values(),
+        (F.col("given_up") & before["given_up"].isNull()).alias("stored"),
+        (~F.col("given_up") & F.lead("given_up").over(turn).isNull()).alias("remains"))
+
+
+def apply_changes(registration: DataFrame, booking: DataFrame, accepted: DataFrame,
+                  changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ticket and booking tables after the accepted swaps and their ``ticket_changes``."""
+    tickets = registration.join(changes.filter("stored").select("id_participant", "id_event"),
+                                ["id_participant", "id_event"], "left_anti")
+    tickets = tickets.unionByName(changes.filter("remains").drop("given_up", "stored", "remains"))
+    bookings = booking.unionByName(accepted.select(
+        "id_booking", F.col("requested_at").alias("booking_date"),
+        F.col("price").alias("total_amount"), "id_user"))
+    minus = changes.filter("given_up").groupBy("id_booking").agg(F.sum("purchase_price").alias("_minus"))
+    total = F.col("total_amount") - F.coalesce(F.col("_minus"), F.lit(0))
+    return tickets, bookings.join(minus, "id_booking", "left").withColumn("total_amount", total).drop("_minus")

@@ -173,26 +173,9 @@ def swap_event_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     d = run.write("decisions", W.swap_event_date(state, requests, as_of,
                                                  high_water(state.booking, "id_booking")))
     acc = d.filter("accepted")
-    dropped = acc.filter("old_ticket_found").select(
-        "id_participant", F.col("old_id_event").alias("id_event"),
-        F.col("old_booking").alias("id_booking"), F.col("old_price").alias("purchase_price"))
-    added = acc.select("id_participant", F.col("new_id_event").alias("id_event"), "id_booking",
-                       F.col("requested_at").alias("registration_date"),
-                       F.col("price").alias("purchase_price"))
-    kept = state.registration.join(dropped.select("id_participant", "id_event"),
-                                   ["id_participant", "id_event"], "left_anti")
-    # A swap to the showing it leaves adds and then drops the same ticket.
-    same = acc.filter(F.col("old_ticket_found") & (F.col("old_id_event") == F.col("new_id_event")))
-    added = added.join(same.select("request_id", "id_booking"), "id_booking", "left_anti")
-    run.write_state_table("registration", kept.unionByName(added))
-    minus = dropped.groupBy("id_booking").agg(F.sum("purchase_price").alias("_minus"))
-    old_bookings = state.booking.join(minus, "id_booking", "left").withColumn(
-        "total_amount", F.col("total_amount") - F.coalesce(F.col("_minus"), F.lit(0))).drop("_minus")
-    new_bookings = acc.join(same.select("request_id"), "request_id", "left_anti").select(
-        "id_booking", F.col("requested_at").alias("booking_date"),
-        F.col("price").alias("total_amount"), "id_user")
-    empty = same.select("id_booking", F.col("requested_at").alias("booking_date"),
-                        F.lit(0).cast("decimal(10,2)").alias("total_amount"), "id_user")
-    run.write_state_table("booking", old_bookings.unionByName(new_bookings).unionByName(empty))
+    changes = run.write("ticket_changes", W.ticket_changes(acc))
+    tickets, bookings = W.apply_changes(state.registration, state.booking, acc, changes)
+    run.write_state_table("registration", tickets)
+    run.write_state_table("booking", bookings)
     return run.write("outcomes", d.select("request_id", "accepted", "status",
                                           F.col("id_booking").cast("bigint"), "old_ticket_found"))

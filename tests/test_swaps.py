@@ -1,0 +1,26 @@
+"""Tables left by chained date swaps, on rows made up for the test."""
+
+from decimal import Decimal
+
+from boxoffice.operators.swaps import apply_changes, ticket_changes
+
+TICKET = "id_participant long, id_event long, id_booking long, registration_date string, purchase_price decimal(10,2)"
+BOOKING = "id_booking long, booking_date string, total_amount decimal(10,2), id_user long"
+SWAP = ("request_id long, requested_at string, id_booking long, old_ticket_found boolean, id_participant long, id_user long, "
+        "old_id_event long, new_id_event long, price decimal(10,2), old_booking long, old_price decimal(10,2)")
+
+
+def test_chained_swaps_leave_one_ticket_and_matching_totals(spark):
+    eight, ten = Decimal(8), Decimal(10)
+    tickets = spark.createDataFrame([(p, 1, p, "d0", eight) for p in (1, 1, 2, 3)], TICKET)  # one is repeated
+    bookings = spark.createDataFrame([(p, "d0", eight, p) for p in (1, 2, 3)], BOOKING)
+    swaps = spark.createDataFrame([
+        (1, "d1", 11, True, 1, 1, 1, 2, ten, 1, eight), (2, "d2", 12, True, 1, 1, 2, 3, ten, None, None),  # 1 to 2 to 3
+        (3, "d3", 13, True, 2, 2, 1, 2, ten, 2, eight), (4, "d4", 14, True, 2, 2, 2, 1, ten, None, None),  # and back
+        (5, "d5", 15, True, 3, 3, 4, 4, ten, None, None),  # to the showing it leaves
+    ], SWAP)
+    tickets, bookings = apply_changes(tickets, bookings, swaps, ticket_changes(swaps))
+    left = {(r.id_participant, r.id_event, r.id_booking): r.purchase_price for r in tickets.collect()}
+    assert left == {(1, 3, 12): ten, (2, 1, 14): ten, (3, 1, 3): eight}
+    totals = {r.id_booking: r.total_amount for r in bookings.collect()}
+    assert totals == {1: 0, 2: 0, 3: eight, 11: 0, 12: ten, 13: 0, 14: ten, 15: 0}
