@@ -7,7 +7,8 @@ extended: windows of ``WINDOW`` words are compared exactly, and neighbouring rep
 together make up the maximal repeat.
 
 Hashes travel in packed arrays, a slice of documents at a time, to the task that owns their
-part of the hash space; no pairs of documents are ever formed.
+part of the hash space. Its findings travel back in the same way, to the task that gathers
+those of a part of the documents; no pairs of documents are ever formed.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from boxoffice.llm.wordhash import Words, mix, pack, unpack, words_of
 
 BLOCK, WINDOW = 7, 13
 _LAST = np.iinfo(np.int64).max
-_MESSAGE = "part int, hashes binary, docs binary, counts binary, places binary"
+_MESSAGE = "part int, found binary, docs binary, counts binary, places binary"
 _FOUND = "doc long, found binary"
 
 
-def _messages(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray | None, parts: int, kind: type) -> pa.RecordBatch:
-    """One row for each part of the hash space; ``docs`` has equal ids together."""
-    part = (hashes >> np.uint64(40)) % np.uint64(parts)
+def _messages(keys: np.ndarray, found: np.ndarray, docs: np.ndarray, places: np.ndarray | None, parts: int) -> pa.RecordBatch:
+    """One row for each part of the space of ``keys``, which are hashes; ``docs`` has equal ids together."""
+    part = (keys >> np.uint64(40)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     columns: list[list] = [[], [], [], [], []]
@@ -39,33 +40,49 @@ def _messages(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray | None, p
         rows = order[edges[p]:edges[p + 1]]
         own = docs[rows]
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        row = (p, pack(hashes[rows].astype(kind)), pack(own[first]), pack(np.diff(np.append(first, len(own))).astype(np.uint32)),
+        row = (p, pack(found[rows]), pack(own[first]), pack(np.diff(np.append(first, len(own))).astype(np.uint32)),
                pack(places[rows].astype(np.uint32)) if places is not None else b"")
         for column, value in zip(columns, row):
             column.append(value)
     kinds = [pa.int32(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      names=["part", "hashes", "docs", "counts", "places"])
+                                      names=["part", "found", "docs", "counts", "places"])
 
 
-def _answers(kind: type, choose: Callable) -> Callable:
-    """Reads all messages of a part and returns what ``choose`` finds, by document."""
+def _received(batches: Iterator[pa.RecordBatch], kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What all messages of a part hold: findings or hashes, their documents, and places if sent."""
+    found, docs, places = [np.zeros(0, kind)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for batch in batches:
+        for f, d, c, p in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
+            found.append(unpack(f, kind))
+            docs.append(np.repeat(unpack(d, np.int64), unpack(c, np.uint32)))
+            if p:
+                places.append(unpack(p, np.uint32))
+    return np.concatenate(found), np.concatenate(docs), np.concatenate(places)
+
+
+def _answers(kind: type, choose: Callable, parts: int) -> Callable:
+    """Reads all messages of a part of the hashes and sends what ``choose`` finds to the documents' parts."""
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, docs, places = [], [], []
-        for batch in batches:
-            for h, d, c, p in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
-                hashes.append(unpack(h, kind))
-                docs.append(np.repeat(unpack(d, np.int64), unpack(c, np.uint32)))
-                places.append(unpack(p, np.uint32) if p else np.zeros(0, np.uint32))
-        if not hashes:
+        key, doc, place = _received(batches, kind)
+        if not len(key):
             return
-        key, doc, place = (np.concatenate(x) for x in (hashes, docs, places))
-        del hashes, docs, places
         order = np.argsort(key)
         key, doc = key[order], doc[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         doc, value = choose(key, doc, place[order] if len(place) else place, first)
         order = np.argsort(doc, kind="stable")
+        doc = doc[order]
+        yield _messages(mix(doc.view(np.uint64)), value[order], doc, None, parts)
+
+    return answer
+
+
+def _by_document(found: DataFrame, kind: type, parts: int) -> DataFrame:
+    """One row for each document that something was found in."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        value, doc, _ = _received(batches, kind)
+        order = np.argsort(doc, kind="stable")
         doc, value = doc[order], value[order]
         edges = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else [], len(doc)).astype(np.int64)
         for lo in range(0, len(edges) - 1, 20_000):
@@ -73,7 +90,7 @@ def _answers(kind: type, choose: Callable) -> Callable:
             yield pa.RecordBatch.from_arrays([pa.array(doc[at[:-1]]), pa.array([value[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
                                              names=["doc", "found"])
 
-    return answer
+    return found.repartitionById(parts, F.col("part")).mapInArrow(gather, _FOUND)
 
 
 def _anchors(key, doc, place, first):
@@ -93,13 +110,9 @@ def _repeats(key, doc, place, first):
 
 
 def _listed(found: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists of packed arrays, and the row of each."""
-    values, rows = [np.zeros(0, kind)], [np.zeros(0, np.int64)]
-    for i, parts in enumerate(found.to_pylist()):
-        for part in parts or ():
-            values.append(np.frombuffer(part, kind))
-            rows.append(np.full(len(values[-1]), i))
-    return np.concatenate(values), np.concatenate(rows)
+    """All values of a column of packed arrays, and the row of each."""
+    values = [np.frombuffer(x or b"", kind) for x in found.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *values]), np.repeat(np.arange(len(values)), [len(v) for v in values])
 
 
 def _marked_windows(words: Words, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +127,6 @@ def _marked_windows(words: Words, found: pa.Array) -> tuple[np.ndarray, np.ndarr
     return hashes[near], owner[near]
 
 
-def _by_document(found: DataFrame) -> DataFrame:
-    """One row per document; it has at most one entry for each of its words."""
-    return found.groupBy("doc").agg(F.collect_list("found").alias("found"))
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``kept_text``, ``n_words``, ``n_removed`` and ``kept_sha256`` of every document.
 
@@ -137,14 +145,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ids = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
                 hashes, owner, place = words.windows(BLOCK)
-                yield _messages(hashes, ids[words.row + owner], place, parts, np.uint32)
+                yield _messages(hashes, hashes.astype(np.uint32), ids[words.row + owner], place, parts)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
                 hashes, owner = _marked_windows(words, batch.column(2).slice(words.row, len(words.counts)))
-                yield _messages(hashes, ids[words.row + owner], None, parts, np.uint64)
+                yield _messages(hashes, hashes, ids[words.row + owner], None, parts)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,11 +180,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     names=["key", "kept_text", "n_words", "n_removed", "kept_sha256"])
 
     anchors = (texts.mapInArrow(probe, _MESSAGE).repartitionById(parts, F.col("part"))
-               .mapInArrow(_answers(np.uint32, _anchors), _FOUND))
-    anchors = _by_document(stored(anchors, "anchors"))
+               .mapInArrow(_answers(np.uint32, _anchors, parts), _MESSAGE))
+    anchors = stored(_by_document(anchors, np.uint32, parts), "anchors")
     # Both joins below read the same exchange of the texts.
     windows = texts.join(anchors, F.col("key") == F.col("doc")).select("key", "text", "found").mapInArrow(extend, _MESSAGE)
-    repeats = _by_document(windows.repartitionById(parts, F.col("part")).mapInArrow(_answers(np.uint64, _repeats), _FOUND))
+    repeats = windows.repartitionById(parts, F.col("part")).mapInArrow(_answers(np.uint64, _repeats, parts), _MESSAGE)
+    repeats = _by_document(repeats, np.uint64, parts)
     out = texts.join(repeats, F.col("key") == F.col("doc"), "left").select("key", "text", "found").mapInArrow(
         remove, "key long, kept_text string, n_words long, n_removed long, kept_sha256 string")
     return out.select(F.when(F.col("key") != _LAST, F.col("key")).alias(id_col), "n_words", "n_removed", "kept_sha256", "kept_text")
