@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import ci
@@ -40,10 +40,11 @@ def load_request_logs(spark: SparkSession, folder: str) -> DataFrame:
     return run.write("counts", L.union_all(counts))
 
 
-def fill_defaults(df: DataFrame, table: str, requested_at: dt.datetime | None = None) -> DataFrame:
+def fill_defaults(df: DataFrame, table: str, requested_at: dt.datetime | Column | None = None) -> DataFrame:
     """Add absent columns with their defaults: money 0.00, minimum age 0, times the request time.
 
-    Present columns, NULLs included, are left as they are.
+    ``requested_at`` is one time for all rows or a column of ``df``; it is cut to whole
+    seconds. Present columns, NULLs included, are left as they are.
     """
     t = S.BY_NAME[table]
     out = df
@@ -55,7 +56,7 @@ def fill_defaults(df: DataFrame, table: str, requested_at: dt.datetime | None =
         elif c.name == "min_age":
             out = out.withColumn(c.name, F.lit(0).cast("bigint"))
         elif c.dtype == S.STAMP and requested_at is not None:
-            out = out.withColumn(c.name, F.lit(requested_at.replace(microsecond=0)).cast("timestamp_ntz"))
+            out = out.withColumn(c.name, F.date_trunc("second", F.lit(requested_at)).cast("timestamp_ntz"))
     return out.select(*[c for c in t.column_names if c in out.columns])
 
 

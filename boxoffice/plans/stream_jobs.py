@@ -9,8 +9,11 @@ from boxoffice.sources.tables import load_state
 from boxoffice.streaming.gate_admissions import run_gate_admissions
 
 
-def stream_gate_admissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the gate scan log as a stream and keep admissions per showing."""
-    run = Run(spark, "stream_gate_admissions")
-    return run_gate_admissions(spark, load_state(spark, folder), folder, run.folder,
-                               run.path("checkpoint"), file_glob="gate_scans*.parquet")
+def stream_gate_admissions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Read the gate scan log as a stream and keep admissions per showing.
+
+    With the ``out_dir`` of an earlier run, only scan files added since are read and
+    counted on top; without one, a new folder is made and the whole log is read.
+    """
+    run = Run(spark, "stream_gate_admissions", out_dir)
+    return run_gate_admissions(spark, load_state(spark, folder), f"{folder}/gate_scans.parquet", run.folder)

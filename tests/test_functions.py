@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import age_on, occupancy_rate, ticket_code
 from boxoffice.operators import admission, ordering
+from boxoffice.plans.load_jobs import fill_defaults
 
 
 def test_occupancy_rate_boundaries(spark):
@@ -52,3 +53,10 @@ def test_ranks_do_not_depend_on_partitioning(spark):
     a = ordering.rank(df.repartition(7), ["k"], "rid", "r", width=16)
     b = ordering.rank(df.coalesce(1), ["k"], "rid", "r", width=1000)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_absent_times_take_each_rows_request_time(spark):
+    rows = spark.sql("select 1L as id_booking, timestamp_ntz'2026-05-01 10:00:00.75' as at "
+                     "union all select 2L, timestamp_ntz'2026-05-02 11:30:05'")
+    got = {r.id_booking: str(r.booking_date) for r in fill_defaults(rows, "booking", rows["at"]).collect()}
+    assert got == {1: "2026-05-01 10:00:00", 2: "2026-05-02 11:30:05"}
