@@ -94,7 +94,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
                        (-F.col("best.before")).cast("long").alias("start"), F.col("best.similarity").alias("similarity"))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = stored(find_leaks(docs, items, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("__leak")).distinct(), "leaking_ids")
-    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("__leak")), "left_anti")
+def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark item.
+
+    Each text is judged by itself, so ids may be missing or repeated.
+    """
+    digest = F.xxhash64(text_col)
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+    leaks = stored(find_leaks(texts, items, id_col="digest").select(F.col("digest").alias("__leak")).distinct(), "leaking_texts")
+    return docs.join(leaks, digest == F.col("__leak"), "left_anti")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.llm.components import connected_components
@@ -99,6 +99,11 @@ def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> D
     return source.mapInArrow(read, f"id {kind}, node long, n long, k long, p long, last long, prefix array<long>")
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart whose ids are missing or repeated; the smallest key has the smallest id."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+
+
 def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
     """Node pairs ``a``, ``b`` with the number of shingles ``shared`` and of ``all`` in either.
 
@@ -136,7 +141,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     reachable by links. A null or empty text has no shingles and is linked with nothing. One
     row per input row.
     """
-    members = stored(_nodes(docs, _common_shingles(docs, text_col), id_col, text_col), "shingle_prefixes")
+    groups = _groups_by_key(docs.select(_row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")))
+    return groups.select(F.col("key.id").alias(id_col), "n_shingles", F.col("first.id").alias("component_id"))
+
+
+def _groups_by_key(docs: DataFrame) -> DataFrame:
+    """``key``, ``n_shingles`` and ``first``, the smallest key of the group, for rows of ``key`` and ``text``."""
+    members = stored(_nodes(docs, _common_shingles(docs, "text"), "key", "text"), "shingle_prefixes")
     places = stored(members.where("node is not null").groupBy("node").agg(
         F.min("id").alias("copy"), *(F.first(c).alias(c) for c in ("n", "k", "p", "last"))), "shingle_nodes")
     # One exchange by shingle serves the smallest nodes and the join with them.
@@ -144,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = tokens.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
     shared = stored(tokens.join(buckets.select("token", "pivot"), "token"), "shared_shingles")
 
-    texts = docs.select(F.col(id_col).alias("copy"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col("key").alias("copy"), "text")
     near = F.col("shared") * 100 >= F.col("all") * THRESHOLD
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * THRESHOLD  # else the lengths rule a link out
     # Every node is checked against one smallest node: that of most of its shingles.
@@ -176,15 +187,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = stored(placed.select("id", "n", "component"), "placed_documents")
     lowest = stored(placed.where("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("id").alias("lowest")), "lowest_ids")
     return placed.join(lowest, F.col("component") == F.col("c"), "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id"))
+        F.col("id").alias("key"), F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("first"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
 
-    Documents without words are no duplicates of each other. Repeated rows of one id are
-    reduced to one.
+    Documents without words are no duplicates of each other. Ids may be missing or repeated: only
+    rows with equal id and text are reduced to one.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__kept")).distinct()
-    return docs.join(stored(first, "kept_ids"), F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id_col])
+    key = _row_key(id_col, text_col)
+    groups = _groups_by_key(docs.select(key.alias("key"), F.col(text_col).alias("text")))
+    first = stored(groups.where("key = first").select(F.col("key").alias("__kept")).distinct(), "kept_keys")
+    kept = docs.withColumn("__key", key).join(first, F.col("__key") == F.col("__kept"), "left_semi")
+    return kept.dropDuplicates(["__key"]).drop("__key")

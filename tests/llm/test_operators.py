@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from boxoffice.llm.block_labeller import BlockLabeller, vectors
-from boxoffice.llm.decontamination import find_leaks
+from boxoffice.llm.decontamination import drop_leaks, find_leaks
 from boxoffice.llm.html_blocks import read_blocks
 from boxoffice.llm.licenses import scan_licenses
 from boxoffice.llm.main_text import extract_main_text, sample_label
@@ -193,6 +193,18 @@ def test_leaks_are_found_with_small_changes(spark):
     assert find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_documents_with_missing_or_repeated_ids_are_kept(spark):
+    a, b, c, item = (" ".join(prose(seed, 40)) for seed in (21, 22, 23, 24))
+    edited = b + " more"
+    rows = [(None, a), (None, b), (None, b), (1, a + " x"), (1, c), (2, edited), (None, None), (3, item), (None, item + " y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_near_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [rows[3], rows[4], rows[5], rows[6], rows[7]]))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = drop_leaks(docs, items).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(map(str, rows[:7]))
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0. x", None, "", "the mit-license, the Apache license",
              "Permission is hereby granted, free of charge, to any old person obtaining a copy of this software and associated "
