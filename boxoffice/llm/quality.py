@@ -3,10 +3,10 @@
 1. Spark counts the byte 5-grams of every document by language; each task adds up
    its own before anything is shuffled.
 2. DataFrame steps turn the counts into an interpolated Kneser-Ney model with three
-   discounts per order. The model keeps the n-grams that make up at least one part in
-   ``TABLE_SHARE`` of their order, so each order has at most that many entries however
-   large the corpus is; the probability of the others goes to the shorter n-grams.
-3. The model is broadcast as sorted arrays and every document is scored with it.
+   discounts per order. It holds every n-gram of every language, so a rare language is
+   known as well as its texts allow, and the model grows with the corpus.
+3. The model is broadcast as sorted arrays (16 bytes for each n-gram and context) and every
+   document is scored with it.
 4. A document is rejected when its log-perplexity lies far outside the middle half of
    its language's documents, on either side.
 """
@@ -25,9 +25,6 @@ from boxoffice.llm.storage import stored
 from boxoffice.llm.wordhash import LOWER, Words, hash_words, mix, words_of
 
 ORDER = 5
-TABLE_SHARE = 1 << 19
-# Languages with a smaller share of the documents use one common model and band.
-LANGUAGE_SHARE = 1000
 # Widths of the middle half that a document may lie outside it.
 BAND_WIDTH = 5.0
 MIN_WORDS = 50
@@ -95,11 +92,9 @@ def _language_numbers(batch: pa.Array, numbers: dict[str, int]) -> np.ndarray:
     return np.fromiter((numbers.get(x, 0) for x in batch.to_pylist()), np.int64, len(batch))
 
 
-def main_languages(docs: DataFrame, lang_col: str) -> dict[str, int]:
-    """Numbers from 1 for the languages with a share of at least 1 in ``LANGUAGE_SHARE``."""
-    counts = docs.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("n") * LANGUAGE_SHARE >= total) & F.col("lang").isNotNull()).collect()
+def number_languages(docs: DataFrame, lang_col: str) -> dict[str, int]:
+    """Numbers from 1 for all languages; documents without one have number 0."""
+    rows = docs.select(F.col(lang_col).alias("lang")).where("lang is not null").distinct().collect()
     return {r["lang"]: i for i, r in enumerate(sorted(rows), 1)}
 
 
@@ -162,8 +157,7 @@ def _lookup(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.
 
 
 def _sorted_table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    frame = rows.toPandas()
-    keys, values = (frame[c].to_numpy() for c in frame.columns)
+    keys, values = (column.to_numpy() for column in rows.toArrow().columns)
     order = np.argsort(keys)
     return keys[order].astype(np.uint64), values[order].astype(np.float64)
 
@@ -179,17 +173,16 @@ def fit_model(counts: DataFrame) -> GramModel:
     model = GramModel({}, {})
     for k in range(1, ORDER + 1):
         table = orders[k]
-        t = table.agg(F.sum("n").alias("total"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
+        t = table.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
         n1, n2, n3, n4 = (max(1, t[f"n{i}"]) for i in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
         d1, d2, d3 = (min(max(i - (i + 1) * y * more / less, 0.1), i - 0.1)
                       for i, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
         discounted = F.col("n") - F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        kept = F.col("n") >= (t["total"] or 0) / TABLE_SHARE
-        rows = table.select("gram", "n", F.shiftright("gram", 8).alias("context"), F.when(kept, discounted).alias("own"))
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("own").alias("own")).where("own > 0")
+        rows = table.select("gram", "n", F.shiftright("gram", 8).alias("context"), discounted.alias("own"))
+        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("own").alias("own"))
         model.contexts[k] = _sorted_table(contexts.select("context", F.log(1 - F.col("own") / F.col("total"))))
-        own = rows.where("own is not null").join(contexts.select("context", "total"), "context")
+        own = rows.join(contexts.select("context", "total"), "context")
         key, value = _sorted_table(own.select("gram", F.col("own") / F.col("total")))
         weight = _lookup(model.contexts[k], key >> np.uint64(8))[1]
         model.grams[k] = key, np.log(value + np.exp(weight + model.log_probability(_shorter(key, k), k - 1)))
@@ -217,12 +210,14 @@ class QualityRules:
 
     def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"):
         self.columns = id_col, text_col, lang_col
-        self.numbers = main_languages(docs, lang_col)
+        self.numbers = number_languages(docs, lang_col)
         spark = docs.sparkSession
         model = fit_model(count_grams(docs, self.numbers, text_col, lang_col))
         self.shared = spark.sparkContext.broadcast((model, self.numbers))
         self.measures = stored(self._measured(docs), "quality_measures")
-        quarters = (self.measures.where("not base_failed and not isnan(log_perplexity)").groupBy("language")
+        # Copies of a text count once, or they could narrow the band of a rare language to nothing.
+        quarters = (self.measures.where("not base_failed and not isnan(log_perplexity)")
+                    .select("language", "log_perplexity").distinct().groupBy("language")
                     .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")).collect())
         self.bands = {r["language"]: (r["q"][1] - BAND_WIDTH * (r["q"][2] - r["q"][0]),
                                       r["q"][1] + BAND_WIDTH * (r["q"][2] - r["q"][0])) for r in quarters}
@@ -246,11 +241,10 @@ class QualityRules:
 
     def ratings(self) -> DataFrame:
         """The measures of every document with ``kept``."""
-        low, high = F.lit(None).cast("double"), F.lit(None).cast("double")
-        for language, (a, b) in self.bands.items():
-            low, high = (F.when(F.col("language") == language, v).otherwise(x) for v, x in ((a, low), (b, high)))
-        inside = F.col("log_perplexity").between(low, high)
-        return self.measures.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(
+        bands = self.measures.sparkSession.createDataFrame(
+            [(k, *band) for k, band in self.bands.items()], "language long, low double, high double")
+        inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
+        return self.measures.join(F.broadcast(bands), "language", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(
             self.columns[0], "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed", "kept", "log_perplexity")
 
@@ -281,7 +275,7 @@ def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that equal an earlier line; ``n_repeat_words``: words in 3-word windows found twice or
     more in the text. ``base_failed``: under 50 words, or more than half of them repeated
     like that. ``kept`` also needs a log-perplexity inside the language's band. A null or
-    empty text has no words and fails; a null language counts as a rare one. One row per
+    empty text has no words and fails; documents without a language are rated as one language. One row per
     input row; an empty table gives an empty result.
     """
     return QualityRules(docs, id_col, text_col, lang_col).ratings()

@@ -17,7 +17,7 @@ from boxoffice.llm.licenses import scan_licenses
 from boxoffice.llm.main_text import extract_main_text, sample_label
 from boxoffice.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from boxoffice.llm.packing import pack_documents, sum_of_squares
-from boxoffice.llm.quality import QualityRules, rate_documents
+from boxoffice.llm.quality import QualityRules, fit_model, number_languages, rate_documents
 from boxoffice.llm.repeated_passages import remove_repeats
 from boxoffice.llm.secret_scan import mask_secrets, scan_blobs, scan_secrets
 from boxoffice.llm.surrogates import replace_personal_data
@@ -152,6 +152,14 @@ def test_quality_statistics(docs, no_docs):
     assert rate_documents(no_docs).count() == 0
 
 
+def test_rare_languages_keep_their_model(spark):
+    common, rare = [(1 << 40) + i for i in range(50)], [(2 << 40) + (i << 20) for i in range(50)]
+    counts = spark.createDataFrame([(g, 10**7) for g in common] + [(g, 1) for g in rare], "gram long, n long")
+    assert sorted(fit_model(counts).grams[5][0].tolist()) == common + rare
+    docs = spark.range(3000).selectExpr("if(id = 0, 'yy', 'xx') as lang")
+    assert number_languages(docs, "lang") == {"xx": 1, "yy": 2}
+
+
 def test_secrets_are_scanned_once_and_masked(spark, tmp_path):
     # Made-up credentials.
     key = "0123456789abcdef01234567"
