@@ -26,7 +26,7 @@ from boxoffice.llm.wordhash import LOWER, Words, hash_words, mix, words_of
 
 ORDER = 5
 # Widths of the middle half that a document may lie outside it.
-BAND_WIDTH = 5.0
+BAND_WIDTH = 3.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
