@@ -36,6 +36,13 @@ class Rule:
 
 
 _NAMES = "password|passwd|secret|token|api_?key"
+# A key block: its first line and all up to the last one. If that is missing: headers, lines or
+# runs of base64, and a shorter last line. Line breaks may be escaped, as in JSON.
+_KEY = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[nr])"
+_KEY_BLOCK = (rf"-----BEGIN {_KEY}(?:(?:[^-]|-(?!----))*+-----END {_KEY}"
+              rf"|(?:{_BREAK}++(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)*+"
+              rf"(?:(?<=[A-Za-z0-9+/=]{{16}})(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?=[ \t\r]*+(?:[\n\\\"']|\z)))?)")
 BASE_RULES = (
     Rule("assign", rf"""(?i)({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
@@ -43,10 +50,10 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", _KEY_BLOCK),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{1,128}@"),
+    Rule("url_login", r"://[^\s/:@]*+:[^\s/@]++@"),
 )
 
 _SPANS = "blob string, rule string, start long, end long"

@@ -177,6 +177,22 @@ def test_secrets_are_scanned_once_and_masked(spark, tmp_path):
     assert masked[0]["text"] == 'é [SECRET]" end' and masked[2]["text"] is None and masked[4]["text"] == texts[4]
 
 
+def test_whole_keys_and_all_logins_are_masked(spark):
+    # Made-up credentials.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = "\n".join(["MIIB+/" + "aB3" * 19] * 2000)
+    texts = {
+        f"a\n{begin}\n{lines}\nQk0=\n{end}\nz": "a\n[SECRET]\nz",
+        f"a\n{begin}\nProc-Type: 4,ENCRYPTED\n\n{lines}\nQk0=\nSome words": "a\n[SECRET]\nSome words",
+        f"a {begin} words {begin}\n{lines}\n{end} z": "a [SECRET] words [SECRET] z",
+        f'"{begin}\\n{lines[:63]}\\nQk0=\\n{end}\\n"': '"[SECRET]\\n"',
+        f"https://me:{'x1' * 300}@host/simple": "https[SECRET]host/simple",
+        "redis://:hunter2@host:6379 http://host:80/a": "redis[SECRET]host:6379 http://host:80/a",
+    }
+    got = by_id(mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["text"] for i in range(len(texts))] == list(texts.values())
+
+
 def test_surrogates_keep_kind_identity_and_distinctness(spark):
     # Made-up people.
     texts = ["mail ann@shop.example.com or bob@shop.example.com", "ann@shop.example.com 10.1.2.3", None, "Frau Maria Huber", "no data", ""]
