@@ -4,6 +4,8 @@ Detected e-mail addresses, telephone numbers, IP addresses, card and account num
 titled names are replaced by values of the same kind and format, derived from a secret key.
 The same entity gets the same surrogate in every document, and different entities get
 different ones: surrogates that collide with each other or with a real entity are drawn again.
+Given names and surnames are entities of their own, and those found after a title are replaced
+wherever the same document has them, with or without a title.
 
 Everything here is DataFrame functions, so the work stays in the JVM.
 """
@@ -18,15 +20,18 @@ from boxoffice.llm.storage import stored
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 
+_NAME = r"\p{Lu}(?:\p{L}+(?:['-]\p{L}{2,})*|(?:['-]\p{L}{2,})+)"
+TITLED = rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? {_NAME}(?: {_NAME})?"
+
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
              r"|(?<![\d-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "number": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+UNNAMED = "|".join(f"(?:{p})" for p in KINDS.values())
+ANY = f"{UNNAMED}|(?:{TITLED})"
 
 # Given names by the title's gender and the name's script.
 GIVEN_NAMES = {
@@ -65,16 +70,13 @@ def _surrogate(key: str) -> Column:
                        _reshape(F.regexp_extract(entity, r"@(.*)\.", 1), key, entity, turn), F.lit("."),
                        F.substring_index(entity, ".", -1))
     octets = F.concat_ws(".", *(( _draw(key, [entity, turn_text, F.lit(str(i))], 254) + 1).cast("string") for i in range(4)))
-    words = F.split(entity, " ")
     lists = F.create_map(*(x for (g, s), names in GIVEN_NAMES.items() for x in (F.lit(f"{g} {s}"), F.array(*map(F.lit, names)))))
-    gender = F.when(entity.rlike(f"^(?:{_FEMALE})\\b"), "female").otherwise("male")
-    script = F.when(entity.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = lists[F.concat_ws(" ", gender, script)]
+    script = F.when(entity.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    given = lists[F.concat_ws(" ", kind, script)]
     pick = F.element_at(given, (_draw(key, [entity, turn_text, F.lit("given")], 12) + 1).cast("int"))
-    surname = _reshape(F.element_at(words, -1), key, entity, turn)
-    name = F.when(F.size(words) > 2, F.concat_ws(" ", words[0], pick, surname)).otherwise(F.concat_ws(" ", words[0], surname))
-    drawn = (F.when(kind == "email", mailbox).when(kind == "ip", octets).when(kind == "name", name)
-             .otherwise(_reshape(entity, key, entity, turn)))
+    # There are more given names than the lists hold.
+    drawn = (F.when(kind == "email", mailbox).when(kind == "ip", octets)
+             .when(kind.isin("male", "female") & (turn < 4), pick).otherwise(_reshape(entity, key, entity, turn)))
     # A format with too few values for its entities is left after some turns.
     return F.when(turn < 12, drawn).otherwise(F.concat(drawn, turn_text))
 
@@ -98,6 +100,18 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return settled
 
 
+def _titled_names(text: Column) -> Column:
+    """``word`` and ``role`` (male or female given name, or surname) of all names after a title."""
+    def parts(mention: Column) -> Column:
+        words = F.split(mention, " ")
+        gender = F.when(mention.rlike(rf"^(?:{_FEMALE})\b"), "female").otherwise("male")
+        surname = F.struct(F.element_at(words, -1).alias("word"), F.lit("surname").alias("role"))
+        given = F.struct(F.element_at(words, 2).alias("word"), gender.alias("role"))
+        return F.when(F.size(words) > 2, F.array(given, surname)).otherwise(F.array(surname))
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts)))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's ``text`` with surrogates in place of personal data, and ``n_replaced``.
 
@@ -106,7 +120,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    found = source.where(has_any).withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = source.where(has_any).withColumn("names", _titled_names(F.col("text")))
+    # In falling order a name comes before those it begins with.
+    names = F.array_join(F.sort_array(F.col("names.word"), asc=False), "|")
+    found = found.withColumn("pattern", F.when(F.size("names") == 0, UNNAMED).otherwise(
+        F.concat(F.lit(rf"{UNNAMED}|(?<!\p{{L}})(?:"), names, F.lit(r")(?!\p{L})"))))
+    found = found.withColumn("found", F.regexp_extract_all("text", "pattern", F.lit(0)))
+    found = found.withColumn("gaps", F.split("text", F.col("pattern"), -1)).drop("text", "pattern")
+    # Addresses are the same in upper and lower case.
+    found = found.withColumn("found", F.transform("found", lambda x: F.when(F.contains(x, F.lit("@")), F.lower(x)).otherwise(x)))
     found = stored(found.withColumn("list", F.xxhash64("found")), "personal_data")
 
     kind = F.lit(None).cast("string")
@@ -114,15 +136,22 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         kind = F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     lists = found.select("id", "list", "found").dropDuplicates(["id", "list"])
     mentions = lists.select("id", "list", F.posexplode("found").alias("n", "entity"))
-    entities = stored(mentions.select("entity").distinct().withColumn("kind", F.coalesce(kind, F.lit("number"))), "entities")
+    roles = found.select(F.explode("names").alias("name")).groupBy(F.col("name.word").alias("entity")).agg(F.min("name.role").alias("role"))
+    entities = mentions.select("entity").distinct().join(roles, "entity", "left")
+    entities = stored(entities.select("entity", F.coalesce("role", kind, F.lit("number")).alias("kind")), "entities")
     surrogates = draw_surrogates(entities, key)
     # One list of surrogates per text, in the order of its entities.
     new = (mentions.join(surrogates, "entity").groupBy(F.col("id").alias("new_id"), F.col("list").alias("new_list"))
            .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "surrogate"))), lambda s: s["surrogate"]).alias("new")))
-    joined = found.select("id", "text", "list").join(
+    joined = found.select("id", "found", "gaps", "list").join(
         stored(new, "surrogate_lists"), F.col("id").eqNullSafe(F.col("new_id")) & (F.col("list") == F.col("new_list")))
-    pieces = F.zip_with(F.split("text", ANY, -1), "new", lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
-    changed = joined.select("id", F.array_join(pieces, "").alias("text"), F.size("new").cast("long").alias("n_replaced"))
+    pieces = F.zip_with("gaps", "new", lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
+    # A given name and the surname after it are one mention.
+    is_name = F.transform("found", lambda x: ~x.rlike(r"[@\d]"))
+    after_name = F.filter(F.arrays_zip(F.slice("gaps", 2, F.size("found") - 1).alias("gap"), F.slice(is_name, 2, F.size("found")).alias("name"),
+                                       F.slice(is_name, 1, F.size("found") - 1).alias("before")),
+                          lambda x: (x["gap"] == " ") & x["name"] & x["before"])
+    changed = joined.select("id", F.array_join(pieces, "").alias("text"), (F.size("new") - F.size(after_name)).cast("long").alias("n_replaced"))
     # Texts without personal data never leave the place where they are read.
     same = source.where(~has_any).withColumn("n_replaced", F.lit(0).cast("long"))
     return same.union(changed).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_replaced")

@@ -205,6 +205,17 @@ def test_surrogates_keep_kind_identity_and_distinctness(spark):
     assert re.fullmatch(r"Frau [A-Z]\w+ [A-Z]\w{4}", got[3]["text"]) and got[2]["text"] is None
 
 
+def test_later_mentions_get_the_same_surrogates(spark):
+    # Made-up people.
+    texts = ["Frau Maria Huber came. Later Frau Huber left; Maria Huber and Huber's dog, not Hubertus.", "Mr. Huber, Ann@X.com, ann@x.com"]
+    got = by_id(replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    given, surname = got[0]["text"].split(" ")[1:3]
+    assert given != "Maria" and surname != "Huber"
+    assert got[0]["text"] == re.sub(r"Huber\b", surname, texts[0].replace("Maria", given)) and got[0]["n_replaced"] == 4
+    name, one, two = got[1]["text"].split(", ")
+    assert name == f"Mr. {surname}" and one == two != "ann@x.com" and got[1]["n_replaced"] == 3
+
+
 def test_leaks_are_found_with_small_changes(spark):
     item = prose(7, 30)
     changed = item[:10] + ["new"] + item[11:]
