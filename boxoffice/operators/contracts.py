@@ -5,6 +5,7 @@ request_id) and the business day, and returns one outcome per request plus the
 new contract table. The result equals applying the requests one at a time in
 request_id order; the order only matters between requests of one
 (sponsor, showing) pair, so every window is partitioned by that pair.
+``decide_log`` takes requests of all kinds together.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import as_date
+from boxoffice.operators import ordering
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import State
 
 PAIR = ["id_sponsor", "id_event"]
+TERMS = ["contract_value", "contract_start_date", "contract_end_date", "sponsor_level"]
 
 
 def _outcomes(df: DataFrame, accepted_status: str) -> DataFrame:
@@ -104,3 +107,62 @@ def update_sponsorships(state: State, requests: DataFrame) -> tuple[DataFrame, D
                  .select(*PAIR, *[F.when(F.col("_matched"), F.col(f"_n_{c}"))
                                   .otherwise(F.col(c)).alias(c) for c in fields]))
     return _outcomes(decided, "UPDATED"), contracts
+
+
+def decide_log(state: State, requests: DataFrame, as_of) -> DataFrame:
+    """Requests of all kinds, each decided on the contracts that the earlier ones left.
+
+    No request removes a contract, so a pair has one from its first valid addition on. Additions
+    and amendments set all terms anew, and a cancellation leaves the end on ``as_of``, where a
+    repeated one finds the contract open again. Hence a cancellation only depends on the last
+    terms set before it, which ``ordering`` finds without gathering a busy pair in one task.
+    Adds ``status``, ``stored`` (the pair has a stored contract) and ``sets_terms``.
+    """
+    a = as_date(as_of)
+    stored = state.contracts.select(*PAIR, F.struct(
+        F.lit(-1).cast("bigint").alias("request_id"), F.col("contract_start_date").alias("begins"),
+        F.col("contract_end_date").alias("ends")).alias("_stored"))
+    days = state.showing.select("id_event", "event_date", F.lit(True).alias("_event"))
+    sponsors = state.sponsor.select("id_sponsor", F.lit(True).alias("_sponsor")).distinct()
+    adds = F.col("kind") == "add"
+    fault = (F.when(F.col("contract_end_date") < F.col("event_date"), "ENDS_BEFORE_EVENT")
+             .when(_invalid(*TERMS), "INVALID_VALUE")
+             .when(F.col("contract_end_date") < F.col("contract_start_date"), "ENDS_BEFORE_START")
+             .when(adds & F.col("_sponsor").isNull(), "UNKNOWN_SPONSOR")
+             .when(adds & F.col("_event").isNull(), "UNKNOWN_EVENT"))
+    rows = (requests.filter(F.col("kind").isin("add", "update", "cancel"))
+            .join(stored, PAIR, "left").join(days, "id_event", "left").join(sponsors, "id_sponsor", "left")
+            .withColumn("_fault", F.when(F.col("kind") != "cancel", fault)))
+    first = rows.filter(adds & F.col("_fault").isNull()).groupBy(*PAIR).agg(F.min("request_id").alias("_added"))
+    rows = rows.join(first, PAIR, "left")
+    exists = F.col("_stored").isNotNull() | F.coalesce(F.col("request_id") > F.col("_added"), F.lit(False))
+    status = (F.when(adds & exists, "ALREADY_EXISTS").when(~adds & ~exists, "NOT_FOUND")
+              .when(F.col("_fault").isNotNull(), F.col("_fault")).when(adds, "ADDED")
+              .when(F.col("kind") == "update", "UPDATED"))
+    terms = F.struct("request_id", F.col("contract_start_date").alias("begins"), F.col("contract_end_date").alias("ends"))
+    rows = (rows.withColumn("status", status)
+            .withColumn("sets_terms", F.coalesce(F.col("status").isin("ADDED", "UPDATED"), F.lit(False)))
+            .withColumn("_terms", F.when(F.col("sets_terms"), terms)))
+    rows = ordering.running_max_before(rows, PAIR, "request_id", "_terms", "_latest")
+    current = F.coalesce("_latest", "_stored")
+    cancel = (F.when(current["ends"] < a, "NOT_FOUND").when(a < F.col("event_date"), "ENDS_BEFORE_EVENT")
+              .when(a < current["begins"], "ENDS_BEFORE_START").otherwise("CANCELLED"))
+    return rows.select("request_id", "kind", *PAIR, *TERMS, F.coalesce("status", cancel).alias("status"),
+                       F.col("_stored").isNotNull().alias("stored"), "sets_terms")
+
+
+def contracts_after_log(state: State, decisions: DataFrame, as_of) -> DataFrame:
+    """The contract table after the requests decided by ``decide_log``."""
+    set_at, ended_at = (F.when(c, F.col("request_id")) for c in (F.col("sets_terms"), F.col("status") == "CANCELLED"))
+    last = (decisions.filter("sets_terms or status = 'CANCELLED'").groupBy(*PAIR, "stored")
+            .agg(F.max_by(F.struct(*TERMS), set_at).alias("_new"),
+                 (F.max(ended_at) > F.coalesce(F.max(set_at), F.lit(-1))).alias("_ended"))
+            .withColumn("_ended", F.coalesce("_ended", F.lit(False))))
+
+    def terms(old) -> list[F.Column]:
+        new = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(old(c)) for c in TERMS}
+        new["contract_end_date"] = F.when(F.col("_ended"), as_date(as_of)).otherwise(new["contract_end_date"])
+        return [c.alias(name) for name, c in new.items()]
+
+    kept = state.sponsorship.join(last.drop("stored"), PAIR, "left").select(*PAIR, *terms(F.col))
+    return kept.unionByName(last.filter("not stored").select(*PAIR, *terms(lambda c: F.lit(None))))

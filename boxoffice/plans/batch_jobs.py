@@ -145,14 +145,26 @@ def cancel_sponsorships(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
                          lambda s, r: K.cancel_sponsorships(s, r, as_of))
 
 
-def add_sponsorships(spark: SparkSession, folder: str) -> DataFrame:
+def add_sponsorships(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add contracts; whether one can be added does not depend on the business day."""
     return _contract_job(spark, folder, "add", K.add_sponsorships)
 
 
-def update_sponsorships(spark: SparkSession, folder: str) -> DataFrame:
+def update_sponsorships(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Amend contracts; whether one can be amended does not depend on the business day."""
     return _contract_job(spark, folder, "update", K.update_sponsorships)
 
 
+def apply_contract_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run: Run | None = None) -> DataFrame:
+    """Apply additions, amendments and cancellations together, in request order."""
+    state = load_state(spark, folder)
+    run = run or Run(spark, "apply_contract_log")
+    decisions = run.write("contract_decisions", K.decide_log(state, requests_of(spark, folder, "contract_requests"), as_of))
+    run.write_state_table("sponsorship", K.contracts_after_log(state, decisions, as_of))
+    return run.write("contract_outcomes", decisions.select(
+        "request_id", "kind", F.col("status").isin("ADDED", "UPDATED", "CANCELLED").alias("accepted"), "status"))
+
+
 def rotate_credentials(spark: SparkSession, folder: str) -> DataFrame:
     state = load_state(spark, folder)
     changes = requests_of(spark, folder, "credential_changes")

@@ -12,6 +12,7 @@ from boxoffice.functions.columns import ci
 from boxoffice.operators import ordering
 from boxoffice.plans.batch_jobs import high_water
 from boxoffice.plans.outputs import Run
+from boxoffice.session import materialize
 from boxoffice.sources import loading as L
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import read_table, requests_of
@@ -80,25 +81,46 @@ APPEND_KEYS = {"venue": ["name"], "sponsor": ["sponsor_name"], "user_account": [
 APPEND_CHECKS = {"showing": "ticket_price < 0", "user_account": "NOT contains(login_email, '@')"}
 
 
-def _append_decisions(df: DataFrame, table: S.Table, after_dup: F.Column | None) -> DataFrame:
+def _first_holders(valid: DataFrame) -> DataFrame:
+    """``_turn`` of the rows that get their keys when taken in turn, each blocked by accepted rows only.
+
+    A row that comes first under both its keys is accepted, and blocks the rest of both sets.
+    Rows that were behind a blocked one are looked at again until none is left.
+    """
+    accepted, open_rows = [], valid
+    while True:
+        first = [F.min("_turn").over(Window.partitionBy(k)) for k in ("_id", "_key")]
+        rows = open_rows.withColumn("_first", (F.col("_turn") == first[0]) & (F.col("_turn") == first[1]))
+        held = [F.max("_first").over(Window.partitionBy(k)) for k in ("_id", "_key")]
+        rows = materialize(rows.withColumn("_held", held[0] | held[1]))
+        accepted.append(rows.filter("_first").select("_turn"))
+        open_rows = rows.filter("not _held").drop("_first", "_held")
+        if open_rows.isEmpty():
+            return L.union_all(accepted)
+
+
+def append_decisions(df: DataFrame, table: S.Table, after_dup: F.Column | None) -> DataFrame:
     """Reasons for one table's candidates: column rules, then keys held by an accepted row, then the rest.
 
-    Each table has one effective unique text key besides its id (a showing's
-    title key contains its venue key), so within a key set the lowest id that
-    passes every other rule is the one accepted and the rest are duplicates.
+    Each table has one effective unique text key besides its id (a showing's title key contains
+    its venue key). Rows are taken in id order, rows of one id by their other columns.
     """
     pk = table.primary_key[0]
-    pre = L.first_broken_rule(table)
-    pre = F.when(pre.isNotNull(), F.split(pre, ":")[0])
+    pre = F.split(L.first_broken_rule(table), ":")[0]
     rest = after_dup if after_dup is not None else F.lit(None).cast("string")
-    d = df.distinct().withColumn("_pre", pre).withColumn("_rest", rest)
-    ok = F.col("_pre").isNull() & F.col("_rest").isNull()
-    id_first = F.min(F.when(ok, F.col(pk))).over(Window.partitionBy(pk))
     keys = [ci(c) if c in S.CI_TEXT_KEYS else F.col(c) for c in APPEND_KEYS[table.name]]
-    key_first = F.min(F.when(ok, F.col(pk))).over(Window.partitionBy(*keys))
-    dup = (F.col(pk) > id_first) | (F.col(pk) > key_first)
-    reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(dup, "DUPLICATE_KEY") \
-        .when(F.col("_rest").isNotNull(), F.col("_rest"))
+    turn = F.struct(pk, *[c for c in table.column_names if c != pk])
+    d = materialize(df.distinct().withColumn("_pre", pre).withColumn("_rest", rest).withColumn("_turn", turn))
+    valid = d.filter("_pre is null and _rest is null").select(
+        "_turn", F.col(pk).alias("_id"), F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).alias("_key"))
+    holders = materialize(_first_holders(valid).withColumn("_holds", F.lit(True)))
+    d = d.join(holders, "_turn", "left")
+    by_id = holders.select(F.col(f"_turn.{pk}").alias("_id"), F.col("_turn").alias("_id_turn"))
+    held = valid.join(holders, "_turn").select("_key", F.col("_turn").alias("_key_turn"))
+    d = (d.withColumn("_id", F.col(pk)).withColumn("_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+         .join(by_id, "_id", "left").join(held, "_key", "left"))
+    dup = F.coalesce(F.col("_turn") > F.col("_id_turn"), F.lit(False)) | F.coalesce(F.col("_turn") > F.col("_key_turn"), F.lit(False))
+    reason = F.coalesce("_pre", F.when(dup, "DUPLICATE_KEY"), "_rest")
     return d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -119,7 +141,7 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
             after = (F.when(F.coalesce(F.expr(APPEND_CHECKS[name]), F.lit(False)), "CHECK")
                      .when(F.col("_venue").isNull(), "UNKNOWN_VENUE")
                      .when(F.col("max_seats") > F.col("_cap"), "EXCEEDS_VENUE"))
-        decided = run.write(f"decisions/{name}", _append_decisions(df, table, after))
+        decided = run.write(f"decisions/{name}", append_decisions(df, table, after))
         accepted[name] = run.write_state_table(name, decided.filter("accepted"))
         pk = table.primary_key[0]
         outcomes.append(decided.select(F.lit(name).alias("table_name"), F.col(pk).alias("id"),

@@ -30,4 +30,5 @@ class Run:
         return self.spark.read.parquet(self.path(name))
 
     def write_state_table(self, name: str, df: DataFrame) -> DataFrame:
-        return self.write(name, conform(df, name))
+        """Write a state table under the name by which ``load_state`` finds it in the run's folder."""
+        return self.write(f"{name}.parquet", conform(df, name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.columns import ci
 from boxoffice.operators import reports as R
 from boxoffice.plans import DEFAULT_AS_OF
-from boxoffice.session import work_dir
+from boxoffice.session import lasting_dir
 from boxoffice.sources.tables import load_state, requests_of
 
 
@@ -117,19 +117,17 @@ def publish_guest_lists(spark: SparkSession, folder: str, on_date=DEFAULT_DOOR_D
                         as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write the guest list of each showing dated ``on_date`` to its own folder.
 
-    Lists go below ``out_dir`` (by default ``guest_lists`` in the shared working
-    folder), one ``id_event=<id>`` folder per showing; a rerun replaces only the
-    folders of the showings it writes. Returns guests and first and last surname
-    per published showing.
+    Lists go to ``event_date=<day>/id_event=<id>`` below ``out_dir``, by default ``guest_lists`` in
+    the shared folder. A rerun replaces all lists of its day, so a showing that lost its last guest
+    has none. Returns guests and first and last surname per published showing.
     """
     state = load_state(spark, folder)
     day = state.showing.filter(F.col("event_date") == F.lit(on_date)).select("id_event")
     guests = R.event_guest_list(state, as_of).join(day, "id_event", "left_semi")
-    target = out_dir or f"{work_dir(spark)}/guest_lists"
+    target = out_dir or f"{lasting_dir(spark)}/guest_lists"
     (guests.repartition("id_event").sortWithinPartitions(
         "id_event", ci("surname"), ci("name"), "id_participant")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_event").parquet(target))
+     .write.mode("overwrite").partitionBy("id_event").parquet(f"{target}/event_date={on_date}"))
     order = F.struct(ci("surname").alias("s"), ci("name").alias("n"), F.col("id_participant"))
     return (guests.groupBy("id_event")
             .agg(F.count(F.lit(1)).alias("guests"),

@@ -78,12 +78,9 @@ def check_event_fits_venue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in moves: every showing to the venue id one higher (the largest wraps to the smallest)."""
+    """Stand-in moves: every showing to the venue with the next higher id, or from the last to the first."""
     state = load_state(spark, folder)
-    bounds = state.venue.agg(F.min("id_location").alias("lo"), F.max("id_location").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    new_id = F.when(F.col("id_location") >= F.lit(hi), F.lit(lo)).otherwise(F.col("id_location") + 1)
-    moves = state.showing.select("id_event", new_id.alias("new_id_location"))
+    moves = state.showing.select("id_event", "id_location").join(T.next_venues(state), "id_location")
     run = Run(spark, "update_events")
     decisions = run.write("decisions", T.update_events(state, moves))
     run.write_state_table("showing", state.showing.drop("id_location")

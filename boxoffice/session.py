@@ -42,6 +42,15 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder that stays the same for later sessions with the same settings.
+
+    Spark gives each session a folder of its own below the checkpoint folder; this is the one above.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else work_dir(spark).rsplit("/", 1)[0]
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared working folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -276,11 +276,17 @@ def unregister(folder):
 
 
 def contracts(folder, kind, as_of):
+    return contract_log(folder, as_of, kind)[0]
+
+
+def contract_log(folder, as_of, *kinds):
+    """Outcomes and the contracts left after requests of some or all kinds."""
     stored = {(r["id_sponsor"], r["id_event"]): dict(r) for r in _rows(folder, "sponsorship")}
     sponsors = {r["id_sponsor"] for r in _rows(folder, "sponsor")}
     shows = {r["id_event"]: _date(r["event_date"]) for r in _rows(folder, "showing")}
     out = {}
-    for r in requests(folder, "contract_requests", kind):
+    for r in requests(folder, "contract_requests", *kinds):
+        kind = r["kind"]
         key = (r["id_sponsor"], r["id_event"])
         day = shows.get(r["id_event"])
         c = stored.get(key)
@@ -313,7 +319,8 @@ def contracts(folder, kind, as_of):
                 st = "UNKNOWN_EVENT"
             else:
                 st = "ADDED"
-                stored[key] = {"contract_start_date": start, "contract_end_date": end}
+                stored[key] = {**dict(zip(("id_sponsor", "id_event"), key)), "contract_value": value, "sponsor_level": level,
+                               "contract_start_date": start, "contract_end_date": end}
         else:
             if c is None:
                 st = "NOT_FOUND"
@@ -325,10 +332,10 @@ def contracts(folder, kind, as_of):
                 st = "ENDS_BEFORE_START"
             else:
                 st = "UPDATED"
-                c.update(contract_start_date=start, contract_end_date=end)
+                c.update(contract_value=value, sponsor_level=level, contract_start_date=start, contract_end_date=end)
         ok = st in ("CANCELLED", "ADDED", "UPDATED")
         out[r["request_id"]] = (ok, st, None)
-    return out
+    return out, stored
 
 
 def rotate_credentials(folder):

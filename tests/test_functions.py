@@ -49,10 +49,23 @@ def test_group_sharing_a_member_with_an_admitted_group_is_refused(spark):
 
 
 def test_ranks_do_not_depend_on_partitioning(spark):
-    df = spark.createDataFrame([(i, i % 3) for i in range(1, 400)], "rid long, k long")
-    a = ordering.rank(df.repartition(7), ["k"], "rid", "r", width=16)
-    b = ordering.rank(df.coalesce(1), ["k"], "rid", "r", width=1000)
-    assert sorted(a.collect()) == sorted(b.collect())
+    ids = [*range(1, 400), 7 * 10 ** 17, 9 * 10 ** 17]  # spaced unevenly
+    df = spark.createDataFrame([(i, i % 3 or None) for i in ids], "rid long, k long")
+    a = ordering.rank(df.repartition(7), ["k"], "rid", "r")
+    b = ordering.rank(df.coalesce(1), ["k"], "rid", "r")
+    want = [(i, i % 3 or None, sum(j % 3 == i % 3 for j in ids if j <= i)) for i in ids]
+    assert {tuple(r) for r in a.collect()} == {tuple(r) for r in b.collect()} == set(want)
+
+
+def test_running_sums_and_maxima_follow_the_order(spark):
+    rows = [(i * i * i, i % 2, (i * 37) % 50) for i in range(300)]
+    df = spark.createDataFrame(rows, "rid long, k long, v long").repartition(5)
+    sums = {r.rid: r.s for r in ordering.running_sum(df, ["k"], "rid", "v", "s").collect()}
+    tops = {r.rid: r.m for r in ordering.running_max_before(df, ["k"], "rid", "v", "m").collect()}
+    for rid, k, v in rows:
+        before = [w for other, l, w in rows if l == k and other < rid]
+        assert sums[rid] == sum(before) + v
+        assert tops[rid] == (max(before) if before else None)
 
 
 def test_absent_times_take_each_rows_request_time(spark):
