@@ -16,6 +16,7 @@ from boxoffice.llm.repeated_passages import remove_repeats
 from boxoffice.llm.secret_scan import scan_secrets
 from boxoffice.llm.surrogates import replace_personal_data
 from boxoffice.llm.token_counts import count_tokens
+from boxoffice.llm.url_filter import judge_urls, labelled_urls, train
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,11 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that earlier ones have."""
     return remove_repeats(table(spark, folder, "documents")).drop("kept_text")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL with the rule that fits it and the verdict."""
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES, train(labelled_urls(spark)))
