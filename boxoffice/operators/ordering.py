@@ -38,15 +38,17 @@ def _with_offsets(rows: DataFrame, offsets: DataFrame, keys: list[str]) -> DataF
     return rows.join(renamed, on).drop(*[f"_o_{k}" for k in [*keys, "_part"]])
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str, total: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of the row by the ``order`` columns within its keys.
 
-    Rows that are equal in keys and order get their numbers in any order.
+    Rows that are equal in keys and order get their numbers in any order. With ``total``, also
+    add a column of that name with the number of rows of the same keys.
     """
     rows = _sorted(df, keys, order)
     sizes = rows.groupBy(*keys, "_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     shift = F.coalesce(F.sum("_n").over(_earlier(keys)), F.lit(0)) - F.col("_first") + 1
-    return (_with_offsets(rows, sizes.select(*keys, "_part", shift.alias("_shift")), keys)
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
+    return (_with_offsets(rows, sizes.select(*keys, "_part", shift.alias("_shift"), *extra), keys)
             .withColumn(out, F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift"))
 
 
