@@ -111,7 +111,7 @@ def _bad_name(c: str) -> F.Column:
     return F.col(c).isNull() | (F.col(c) == "") | (F.char_length(F.col(c)) > 50)
 
 
-def _bad_person(birth: str, name: str, surname: str, email: str, as_of) -> tuple[F.Column, F.Column]:
+def bad_person(birth: str, name: str, surname: str, email: str, as_of) -> tuple[F.Column, F.Column]:
     future = F.col(birth) > F.lit(as_of)
     invalid = (F.col(birth).isNull() | _bad_name(name) | _bad_name(surname)
                | ~F.coalesce(F.col(email).contains("@"), F.lit(False)))
@@ -129,7 +129,7 @@ def register_new(state: State, requests: DataFrame, as_of, booking_high_water: i
     r = (requests.select("request_id", "requested_at", "id_event", "id_user", "name", "surname",
                          "contact_email", strict_date("birth_date").alias("birth")))
     r = P.resolve_participants(state.participant, r, "birth")
-    future, invalid = _bad_person("birth", "name", "surname", "contact_email", as_of)
+    future, invalid = bad_person("birth", "name", "surname", "contact_email", as_of)
     pre = (F.when(F.col("matches") >= 2, "AMBIGUOUS_PARTICIPANT")
            .when(F.col("_user").isNull(), "UNKNOWN_USER")
            .when(F.col("is_new") & future, "FUTURE_BIRTH_DATE")
@@ -236,7 +236,7 @@ def register_group_json(state: State, requests: DataFrame, as_of, booking_high_w
     held = state.tickets.select(F.col("id_participant").alias("match_id"), "id_event",
                                 F.lit(True).alias("_held"))
     listed = listed.join(held, ["match_id", "id_event"], "left")
-    future, invalid = _bad_person("p_dob", "name", "surname", "p_email", as_of)
+    future, invalid = bad_person("p_dob", "name", "surname", "p_email", as_of)
     bad = ((F.col("matches") >= 2) | (F.col("is_new") & (future | invalid))
            | F.coalesce(F.col("_held"), F.lit(False))
            | F.coalesce(age_on("p_dob", as_of) < F.col("min_age"), F.lit(False)))

@@ -27,6 +27,9 @@ class Run:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` and return it read back, cutting its lineage."""
         df.write.mode("overwrite").parquet(self.path(name))
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def write_state_table(self, name: str, df: DataFrame) -> DataFrame:

@@ -378,3 +378,135 @@ def swap_event_date(folder, as_of):
             st.sold[old[1]] -= 1
         out[r["request_id"]] = (True, "SWAPPED", b)
     return out
+
+
+class Log(Store):
+    """All kinds of ticket requests in one order, each on the state left by the earlier ones."""
+
+    def __init__(self, folder, as_of):
+        super().__init__(folder)
+        AS_OF[0] = as_of
+        self.known = self.max_pid
+        self.bookings = {r["id_booking"]: [r["total_amount"], r["id_user"]] for r in _rows(folder, "booking")}
+        self.held = {(r["id_participant"], r["id_event"]): (r["id_booking"], r["purchase_price"]) for r in _rows(folder, "registration")}
+        self.books = {}
+        for pid, p in self.people.items():
+            self.books.setdefault(p["id_user"], []).append(pid)
+
+    def matches(self, user, name, surname, birth):
+        if None in (birth, name, surname):
+            return []
+        key = (ci(name), ci(surname), birth)
+        return [pid for pid in self.books.get(user, []) if pid in self.people and self.people[pid]["name"] is not None
+                and self.people[pid]["surname"] is not None
+                and (ci(self.people[pid]["name"]), ci(self.people[pid]["surname"]), self.people[pid]["birth_date"]) == key]
+
+    def person(self, pid):
+        return self.people.get(pid) if pid is not None and pid <= self.known else None
+
+    def book(self, user, event, people):
+        b, price = self.new_booking(), self.shows[event]["ticket_price"]
+        self.bookings[b] = [price * len(people), user]
+        for pid in people:
+            self.add_ticket(pid, event)
+            self.held[pid, event] = (b, price)
+        return b
+
+    def create(self, user, name, surname, birth, email):
+        self.max_pid += 1
+        self.people[self.max_pid] = {"id_participant": self.max_pid, "id_user": user, "name": name, "surname": surname,
+                                     "birth_date": birth, "contact_email": email}
+        self.books.setdefault(user, []).append(self.max_pid)
+        return self.max_pid
+
+    def give_up(self, pid, event):
+        b, price = self.held.pop((pid, event))
+        self.tickets.discard((pid, event))
+        self.sold[event] -= 1
+        self.bookings[b][0] -= price
+        return b
+
+    def handle(self, r):
+        return getattr(self, r["kind"])(r)
+
+    def existing(self, r):
+        p = self.person(r["id_participant"])
+        status = ("UNKNOWN_USER" if r["id_user"] not in self.users else "UNKNOWN_PARTICIPANT" if p is None
+                  else "NOT_OWNER" if p["id_user"] != r["id_user"]
+                  else self.ticket_rules(r["id_participant"], p["birth_date"], r["id_event"]))
+        return (False, status, None) if status else (True, "REGISTERED", self.book(r["id_user"], r["id_event"], [r["id_participant"]]))
+
+    def new(self, r):
+        birth = strict_date(r["birth_date"])
+        m = self.matches(r["id_user"], r["name"], r["surname"], birth)
+        status = ("AMBIGUOUS_PARTICIPANT" if len(m) > 1 else "UNKNOWN_USER" if r["id_user"] not in self.users
+                  else "FUTURE_BIRTH_DATE" if not m and birth is not None and birth > AS_OF[0]
+                  else "INVALID_VALUE" if not m and not _valid_new(r["name"], r["surname"], birth, r["contact_email"])
+                  else self.ticket_rules(m[0] if m else None, birth, r["id_event"]))
+        if status:
+            return False, status, None
+        pid = m[0] if m else self.create(r["id_user"], r["name"], r["surname"], birth, r["contact_email"])
+        return True, "REGISTERED_EXISTING" if m else "REGISTERED_NEW", self.book(r["id_user"], r["id_event"], [pid])
+
+    def group(self, r):
+        return self._group(r, named=True)
+
+    def group_ids(self, r):
+        return self._group(r, named=False)
+
+    def _group(self, r, named):
+        no = (False, "GROUP_REJECTED", None)
+        show, e = self.shows.get(r["id_event"]), r["id_event"]
+        listed = [] if r["payload"] is None else _json(r["payload"])
+        if r["id_user"] not in self.users or show is None or not isinstance(listed, list):
+            return no
+        people, keys = [], set()
+        for x in listed:
+            if named:
+                x = x if isinstance(x, dict) else {}
+                name, surname, dob, email = (None if x.get(k) is None else x[k] if isinstance(x[k], str) else json.dumps(x[k])
+                                             for k in ("name", "surname", "dob", "email"))
+                birth = strict_date(dob)
+                m = self.matches(r["id_user"], name, surname, birth)
+                if len(m) > 1 or (not m and (not _valid_new(name, surname, birth, email) or birth > AS_OF[0])):
+                    return no
+                key, pid, new = (ci(name), ci(surname), birth), m[0] if m else None, (name, surname, birth, email)
+            else:
+                if isinstance(x, bool) or not re.fullmatch(r"-?[0-9]{1,19}", str(x)):
+                    return no
+                key = pid = int(x)
+                p = self.person(pid)
+                if p is None or p["id_user"] != r["id_user"]:
+                    return no
+                birth, new = p["birth_date"], None
+            if key in keys or (pid, e) in self.tickets or age(birth, AS_OF[0]) < show["min_age"]:
+                return no
+            keys.add(key)
+            people.append((pid, new))
+        if people and self.sold.get(e, 0) + len(people) > show["max_seats"]:
+            return no
+        return True, "REGISTERED", self.book(r["id_user"], e, [pid or self.create(r["id_user"], *new) for pid, new in people])
+
+    def swap(self, r):
+        o, n, pid = self.shows.get(r["old_id_event"]), self.shows.get(r["new_id_event"]), r["id_participant"]
+        if o and n and ci(o["title"]) != ci(n["title"]):
+            return False, "TITLE_DIFFERS", None
+        if o and n and o["ticket_price"] != n["ticket_price"]:
+            return False, "PRICE_DIFFERS", None
+        p = self.person(pid)
+        if p is None or self.ticket_rules(pid, p["birth_date"], r["new_id_event"]):
+            return False, "SWAP_REJECTED", None
+        b = self.book(p["id_user"], r["new_id_event"], [pid])
+        if (pid, r["old_id_event"]) in self.tickets:
+            self.give_up(pid, r["old_id_event"])
+        return True, "SWAPPED", b
+
+    def unregister(self, r):
+        pid, e = r["id_participant"], r["id_event"]
+        if self.person(pid) is None or (pid, e) not in self.tickets:
+            return False, "NOT_FOUND", None
+        b = self.give_up(pid, e)
+        if any((pid, show) in self.tickets for show in self.shows):
+            return True, "PARTICIPANT_KEPT", b
+        del self.people[pid]
+        return True, "PARTICIPANT_REMOVED", b
