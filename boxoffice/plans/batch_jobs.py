@@ -165,12 +165,12 @@ def apply_contract_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
         "request_id", "kind", F.col("status").isin("ADDED", "UPDATED", "CANCELLED").alias("accepted"), "status"))
 
 
-def rotate_credentials(spark: SparkSession, folder: str) -> DataFrame:
+def rotate_credentials(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     state = load_state(spark, folder)
     changes = requests_of(spark, folder, "credential_changes")
-    run = Run(spark, "rotate_credentials")
+    run = run or Run(spark, "rotate_credentials")
     outcomes, accounts = A.rotate_credentials(state, changes)
-    out = _outcomes(run, outcomes)
+    out = run.write("credential_outcomes", outcomes)
     run.write_state_table("user_account", accounts)
     return out
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.functions.columns import row_key
 from boxoffice.operators import reports as R
 from boxoffice.operators.request_log import apply_requests, new_state
 from boxoffice.plans import DEFAULT_AS_OF, batch_jobs
@@ -14,6 +15,7 @@ from boxoffice.plans.batch_jobs import high_water
 from boxoffice.plans.outputs import Run
 from boxoffice.session import new_output_dir
 from boxoffice.sources import schemas as S
+from boxoffice.sources.loading import union_all
 from boxoffice.sources.tables import State, load_state, requests_of, table_path
 
 # Every batch writes the changed tables anew, so batches are few and large.
@@ -99,3 +101,63 @@ def apply_request_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out
             return log.outcomes()
         if n <= batch_requests:
             return log.outcomes()
+
+
+def _close(spark: SparkSession, folder: str, as_of, out_dir: str | None) -> tuple[State, State]:
+    """Apply all logs of a folder and write all eight tables; returns the stored and the new state."""
+    run = Run(spark, "close_period", out_dir)
+    stored = load_state(spark, folder)
+    batch_jobs.apply_contract_log(spark, folder, as_of, run)
+    batch_jobs.rotate_credentials(spark, folder, run)
+    run.write("ticket_outcomes", apply_request_log(spark, folder, as_of, run.path("batches")))
+    after = CommitLog(spark, run.path("batches")).state(stored)
+    for table in S.STATE_TABLES:
+        if table.name not in ("sponsorship", "user_account"):  # written with their logs
+            run.write_state_table(table.name, after.table(table.name))
+    return stored, load_state(spark, run.folder)
+
+
+def close_period(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Apply the ticket, contract and password logs, write the next period's state, and report what changed.
+
+    ``out_dir`` (by default a new folder) gets the eight tables, named as in ``folder``, and the
+    outcomes of the three logs. With the logs of the next period added, it can be closed in turn.
+    """
+    stored, new = _close(spark, folder, as_of, out_dir)
+    before = R.event_revenue_report(stored).select("id_event", F.col("tickets_sold").alias("_tickets"), F.col("total_revenue").alias("_revenue"))
+    return R.event_revenue_report(new).join(before, "id_event").select(
+        "id_event", "tickets_sold", (F.col("tickets_sold") - F.col("_tickets")).alias("tickets_change"), "revenue_tickets",
+        "revenue_sponsorship", "total_revenue", (F.col("total_revenue") - F.col("_revenue")).cast("decimal(18,2)").alias("revenue_change"))
+
+
+def table_changes(table: S.Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of a table that are new, gone or different: ``key``, ``change``, ``changed_columns`` and the new ``row``."""
+    values = sorted(c for c in table.column_names if c not in table.primary_key)
+    old, new = (rows.dropDuplicates(list(table.primary_key)).select(
+        F.struct(*table.primary_key).alias("key"), F.struct(*table.column_names).alias(name)) for rows, name in ((before, "old"), (after, "row")))
+    both = old.join(new, "key", "full")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in values]
+    change = F.when(F.col("old").isNull(), "INSERT").when(F.col("row").isNull(), "DELETE").otherwise("UPDATE")
+    columns = F.when(change == "UPDATE", F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    return (both.select("key", "row", change.alias("change"), columns.alias("changed_columns"))
+            .where((F.col("change") != "UPDATE") | (F.size("changed_columns") > 0)))
+
+
+def publish_changes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Close a period and publish what changed, row by row.
+
+    Below ``out_dir`` (by default a new folder), ``changes/<table>/upserts`` gets new and updated rows
+    with all columns and ``changes/<table>/deletes`` the keys of deleted ones.
+    """
+    run = Run(spark, "publish_changes", out_dir)
+    stored, new = _close(spark, folder, as_of, run.path("state"))
+    summaries = []
+    for table in S.STATE_TABLES:
+        if table.name in ("venue", "sponsor", "showing"):  # no log changes these
+            continue
+        changes = run.write(f"changes/{table.name}/all", table_changes(table, stored.table(table.name), new.table(table.name)))
+        run.write(f"changes/{table.name}/upserts", changes.where("change != 'DELETE'").select("row.*"))
+        run.write(f"changes/{table.name}/deletes", changes.where("change = 'DELETE'").select("key.*"))
+        summaries.append(changes.select(F.lit(table.name).alias("table_name"), row_key(*[f"key.{c}" for c in table.primary_key]).alias("row_key"),
+                                        "change", "changed_columns"))
+    return union_all(summaries)

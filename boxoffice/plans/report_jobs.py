@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import ci
 from boxoffice.operators import reports as R
+from boxoffice.operators import sales
 from boxoffice.plans import DEFAULT_AS_OF
 from boxoffice.session import lasting_dir
 from boxoffice.sources.tables import load_state, requests_of
@@ -109,6 +110,22 @@ def event_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return R.event_attendance(load_state(spark, folder), scans)
 
 
+def sales_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sales_curve(load_state(spark, folder))
+
+
+# Half a year before the end of the stored sales, so that forecasts can be compared with them.
+FORECAST_DAY = dt.date(2026, 1, 1)
+
+
+def forecast_sales(spark: SparkSession, folder: str, as_of=FORECAST_DAY) -> DataFrame:
+    return sales.forecast_sales(load_state(spark, folder), as_of)
+
+
+def sponsor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sponsor_reach(load_state(spark, folder))
+
+
 # Door lists are printed for the day after the business day by default.
 DEFAULT_DOOR_DATE = DEFAULT_AS_OF + dt.timedelta(days=1)
 
