@@ -202,7 +202,9 @@ def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bo
     else:
         marked = refused.select("request_id", F.lit(True).alias("refused"))
         lines = lines.join(marked, "request_id", "left").withColumn("refused", F.coalesce("refused", F.lit(False)))
-    ordered = lines.repartition("account").sortWithinPartitions("account", "request_id", "pos", "person", "id_event")
+    # A fixed number of tasks: adaptive execution would join them by size, but it is the work that counts.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartition(tasks, "account").sortWithinPartitions("account", "request_id", "pos", "person", "id_event")
     return ordered.mapInArrow(run, ", ".join(f"{c} {t}" for c, t in EVENTS.items()))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators import accounts as A
 from boxoffice.operators import contracts as K
 from boxoffice.operators import registrations as X
+from boxoffice.operators.request_log import apply_requests, new_state
 from boxoffice.plans import DEFAULT_AS_OF
 from boxoffice.plans.outputs import Run
 from boxoffice.sources.tables import State, load_state, requests_of
@@ -176,18 +177,17 @@ def rotate_credentials(spark: SparkSession, folder: str, run: Run | None = None)
 
 
 def swap_event_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Apply the log's date swaps; a swap issues a new booking and ticket and drops the old one."""
-    from boxoffice.operators import swaps as W
+    """Apply the log's date swaps in request order; a swap frees a seat that a later one may take.
 
+    A swap issues a new booking and ticket and drops the old ticket, if there is one.
+    """
     state = load_state(spark, folder)
     requests = requests_of(spark, folder, "ticket_requests", "swap")
     run = Run(spark, "swap_event_date")
-    d = run.write("decisions", W.swap_event_date(state, requests, as_of,
-                                                 high_water(state.booking, "id_booking")))
-    acc = d.filter("accepted")
-    changes = run.write("ticket_changes", W.ticket_changes(acc))
-    tickets, bookings = W.apply_changes(state.registration, state.booking, acc, changes)
-    run.write_state_table("registration", tickets)
-    run.write_state_table("booking", bookings)
-    return run.write("outcomes", d.select("request_id", "accepted", "status",
-                                          F.col("id_booking").cast("bigint"), "old_ticket_found"))
+    last_person = high_water(state.participant, "id_participant")
+    happened = run.write("happened", apply_requests(state, requests, as_of, last_person))
+    new, outcomes = new_state(state, requests, happened, high_water(state.booking, "id_booking"), last_person)
+    for name in ("registration", "booking"):
+        run.write_state_table(name, new.table(name))
+    found = happened.where("what = 'request'").select("request_id", F.col("freed_event").isNotNull().alias("old_ticket_found"))
+    return run.write("outcomes", outcomes.drop("kind").join(found, "request_id"))

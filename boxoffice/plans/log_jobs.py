@@ -13,7 +13,7 @@ from boxoffice.operators.request_log import apply_requests, new_state
 from boxoffice.plans import DEFAULT_AS_OF, batch_jobs
 from boxoffice.plans.batch_jobs import high_water
 from boxoffice.plans.outputs import Run
-from boxoffice.session import new_output_dir
+from boxoffice.session import materialize, new_output_dir
 from boxoffice.sources import schemas as S
 from boxoffice.sources.loading import union_all
 from boxoffice.sources.tables import State, load_state, requests_of, table_path
@@ -66,6 +66,7 @@ class CommitLog:
         state = self.state(stored)
         bounds = last or {"known_people": high_water(stored.participant, "id_participant"), "last_booking": high_water(stored.booking, "id_booking"),
                           "last_person": high_water(stored.participant, "id_participant")}
+        requests = materialize(requests)
         happened = apply_requests(state, requests, as_of, bounds["known_people"])
         new, outcomes = new_state(state, requests, happened, bounds["last_booking"], bounds["last_person"])
         run = Run(self.spark, "", f"{self.folder}/{new_output_dir(self.spark, 'batch').rsplit('/', 1)[1]}")
@@ -74,8 +75,9 @@ class CommitLog:
             run.write_state_table(name, new.table(name))
         made = happened.where("what = 'added'").count()
         booked = run.read("outcomes").where("accepted and kind != 'unregister'").count()
-        row = requests.agg(F.max("request_id")).first()
-        self.spark.createDataFrame([(number, run.folder, row[0], bounds["known_people"], bounds["last_booking"] + booked, bounds["last_person"] + made)],
+        latest = run.read("outcomes").agg(F.max("request_id")).first()[0]
+        latest = max(x for x in (latest, last and last["last_request"], -1) if x is not None)
+        self.spark.createDataFrame([(number, run.folder, latest, bounds["known_people"], bounds["last_booking"] + booked, bounds["last_person"] + made)],
                                    COMMITS).coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC wall-clock times, adaptive execution
 # (runtime join choice, skew splitting, partition coalescing) and Arrow transfer
@@ -56,12 +56,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in the shared working folder and cut its lineage.
 
     Used where a decision table feeds several later steps, so that the plan
     above it is not run again for each of them, and so that lost executors
-    recompute from the checkpoint instead of from the sources.
+    read the table again instead of starting from the sources. (A reliable
+    checkpoint would compute the plan twice: once to trigger it, once to write.)
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

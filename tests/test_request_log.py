@@ -1,14 +1,15 @@
 """The mixed ticket request log against the one-at-a-time model: outcomes and tables, in one batch, in many and after a stop."""
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from boxoffice.operators import seating
-from boxoffice.plans import log_jobs
-from boxoffice.sources.tables import load_state
+from boxoffice.plans import log_jobs, stream_jobs
+from boxoffice.sources import schemas as S
+from boxoffice.sources.tables import load_state, table_path
 from tests import serial_model as M
 from tests.conftest import data_dir
 
@@ -72,3 +73,45 @@ def test_seats_of_a_long_log_are_decided_in_blocks(spark, monkeypatch):
     actions = spark.createDataFrame(rows, "id_event long, request_id long, need long, take long, give long").repartition(6)
     got = seating.decide_seats(actions, spark.createDataFrame(list(free.items()), "id_event long, free long"))
     assert {(r.id_event, r.request_id): (r.refused, r.seats_left) for r in got.collect()} == want
+
+
+def test_chained_swaps_leave_one_ticket_and_matching_totals(spark, tmp_path):
+    """Swaps made up for the test: to a second and third date, there and back, and to the date it leaves."""
+    folder = str(tmp_path / "state")
+    eight, ten, day = Decimal(8), Decimal(10), dt.datetime(2026, 5, 1)
+    show = dict(title="Play", event_date=dt.date(2026, 7, 1), max_seats=3, ticket_price=ten, min_age=0)
+    tables = {
+        "showing": [dict(show, id_event=e) for e in (1, 2, 3, 4)], "user_account": [dict(id_user=u) for u in (1, 2, 3)],
+        "participant": [dict(id_participant=p, id_user=p, birth_date=dt.date(1990, 1, 1)) for p in (1, 2, 3)],
+        "registration": [dict(id_participant=p, id_event=1, id_booking=p, registration_date=day, purchase_price=eight) for p in (1, 1, 2, 3)],
+        "booking": [dict(id_booking=p, booking_date=day, total_amount=eight, id_user=p) for p in (1, 2, 3)]}
+    for name, table in S.BY_NAME.items():
+        rows = [tuple(r.get(c) for c in table.column_names) for r in tables.get(name, [])]
+        spark.createDataFrame(rows, table.schema).write.parquet(table_path(folder, name))
+    swaps = [(1, 1, 1, 2), (2, 1, 2, 3), (3, 2, 1, 2), (4, 2, 2, 1), (5, 3, 4, 4)]
+    fields = ("request_id", "id_participant", "old_id_event", "new_id_event")
+    schema = S.LOGS["ticket_requests"][0]
+    rows = [dict(zip(fields, r), kind="swap", requested_at=day) for r in swaps]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(table_path(folder, "ticket_requests"))
+
+    out = str(tmp_path / "out")
+    outcomes = log_jobs.apply_request_log(spark, folder, AS_OF, out)
+    assert {r.request_id: r.id_booking for r in outcomes.collect()} == {1: 4, 2: 5, 3: 6, 4: 7, 5: 8}
+    state = log_jobs.CommitLog(spark, out).state(load_state(spark, folder))
+    left = {(r.id_participant, r.id_event, r.id_booking): r.purchase_price for r in state.registration.collect()}
+    assert left == {(1, 3, 5): ten, (2, 1, 7): ten, (3, 1, 3): eight}
+    assert {r.id_booking: r.total_amount for r in state.booking.collect()} == {1: 0, 2: 0, 3: eight, 4: 0, 5: ten, 6: 0, 7: ten, 8: 0}
+
+
+def test_streamed_requests_end_with_the_batch_outcomes(spark, tmp_path):
+    source, folder, out = data_dir("sf0.001"), str(tmp_path / "state"), str(tmp_path / "out")
+    for name in S.BY_NAME:
+        spark.read.parquet(table_path(source, name)).write.parquet(table_path(folder, name))
+    requests, target = spark.read.parquet(table_path(source, "ticket_requests")), table_path(folder, "ticket_requests")
+    requests.where("request_id <= 200").coalesce(1).write.parquet(target)
+    first = stream_jobs.stream_ticket_requests(spark, folder, AS_OF, out)
+    assert first.count() == requests.where("request_id <= 200").select("request_id").distinct().count()
+    # Some earlier requests arrive again with the new ones.
+    requests.where("request_id > 150").coalesce(1).write.mode("append").parquet(target)
+    for _ in range(2):  # the second time without new files
+        check(spark, source, f"{out}/batches", stream_jobs.stream_ticket_requests(spark, folder, AS_OF, out))
