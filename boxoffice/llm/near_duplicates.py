@@ -1,18 +1,15 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles with adaptive prefixes.
 
-Shingles have one global order: those found in many documents last, the others by hash.
-Two sets with similarity t share at least k of their first ``n - ceil(t * n) + k`` shingles,
-for any k. A document whose first shingles are common would meet many candidates, so its k
-grows with the number of common ones among them: its prefix gets longer, and a candidate
-must share more of it before the pair is verified.
+All sets put their shingles in one order. Two sets with similarity t then share at least k of
+their first ``n - ceil(t * n) + k`` shingles, for any k, so only these prefixes are joined.
 
 Documents with equal sets are one node. Each node is first verified against one other, the
 smallest node of most of its prefix shingles, which joins large groups of copies with as many
-checks as members. Pairs left in different components are then enumerated with all the bounds
-(lengths, shared prefix shingles) and verified, so no link between components is lost.
+checks as members. In this step the order is that of hashes, with very common shingles last.
 
-The prefix that ends first in the global order gives a sharper bound than k: those of its
-shingles that the other prefix lacks are nowhere in the other set.
+Nodes that still share a shingle with another component are looked at again. Their shingles are
+counted, so that the rarest come first, and k grows with the number of nodes that a prefix would
+meet: it gets longer, and more of it must be shared before a pair is verified.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.llm.components import connected_components
@@ -34,6 +31,8 @@ THRESHOLD = 80  # per cent
 # times this bounds the number of common shingles.
 COMMON_SHARE = 1000
 MOST_MATCHES = 16
+# Nodes met in all shingles of a prefix from which on more than one of them must be shared.
+USUAL_MEETINGS = 1 << 16
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +64,7 @@ def _common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``node`` (digest of the set), ``n`` (its size), ``k`` and ``prefix`` of every document.
-
-    ``p`` is the number of shingles in the prefix and ``last`` the place of its last one in the global order.
-    """
+    """``id``, ``node`` (digest of the set), ``n`` (its size) and ``prefix`` of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,25 +74,21 @@ def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> D
                 late = np.isin(shingles, shared.value)
                 n = np.diff(begin)
                 node = mix(np.add.reduceat(np.append(mix(shingles), np.uint64(0)), begin[:-1]) + n.astype(np.uint64)) >> np.uint64(1)
-                k, p, end, prefix = np.ones(len(n), np.int64), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64), []
+                prefix = []
                 for d in range(len(n)):
                     own, last = shingles[begin[d]:begin[d + 1]], late[begin[d]:begin[d + 1]]
                     own = np.concatenate((own[~last], own[last]))
-                    rare, size = len(own) - int(last.sum()), len(own) - -(-THRESHOLD * len(own) // 100)
-                    k[d] = 1 + min(max(0, size + 1 - rare), MOST_MATCHES - 1, max(0, len(own) - size - 1))
-                    prefix.append(own[:size + k[d]] >> np.uint64(20))
-                    if len(own):
-                        p[d] = len(np.unique(prefix[-1]))
-                        end[d] = int(prefix[-1][-1]) + (int(len(prefix[-1]) > rare) << 44)
+                    size = len(own) - -(-THRESHOLD * len(own) // 100)
+                    prefix.append(own[:size + 1] >> np.uint64(20))
                 at = np.concatenate(([0], np.cumsum([len(p) for p in prefix])))
                 flat = np.concatenate(prefix).astype(np.int64) if prefix else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.row, len(n)), pa.array(node.view(np.int64), mask=n == 0), pa.array(n), pa.array(k), pa.array(p), pa.array(end),
-                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))], names=["id", "node", "n", "k", "p", "last", "prefix"])
+                    [batch.column(0).slice(words.row, len(n)), pa.array(node.view(np.int64), mask=n == 0), pa.array(n),
+                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))], names=["id", "node", "n", "prefix"])
 
     source = docs.select(id_col, text_col)
     kind = source.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(read, f"id {kind}, node long, n long, k long, p long, last long, prefix array<long>")
+    return source.mapInArrow(read, f"id {kind}, node long, n long, prefix array<long>")
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -104,34 +96,76 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
 
 
+def _sets(wanted: DataFrame, docs: DataFrame, columns: str) -> DataFrame:
+    """``wanted`` (``copy`` and the given columns) with the shingle ``set`` of each text, read once."""
+    names = [c.split()[0] for c in columns.split(", ")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(0), BLANKS, LOWER):
+                shingles, begin = shingle_sets(words)
+                rows = batch.slice(words.row, len(words.counts))
+                sets = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*rows.columns[1:], sets], names=[*names, "set"])
+
+    return docs.join(small_side(wanted), "copy").select("text", *names).mapInArrow(read, f"{columns}, set array<long>")
+
+
 def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
     """Node pairs ``a``, ``b`` with the number of shingles ``shared`` and of ``all`` in either.
 
-    Each text is read once and its set, as 32-bit numbers, goes to the pairs' ``b``.
+    Each text is read once and its set goes to the pairs' ``b``.
     """
     ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("key")).union(
         pairs.select(F.col("b").alias("node"), F.col("b").alias("key"))).distinct()
     # A node has at most one pair for each shingle of its prefix.
     wanted = stored(ends.join(places.select("node", "copy"), "node").groupBy("copy", "node").agg(
         F.collect_list("key").alias("keys")), "wanted_sets")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in words_of(batch.column(0), BLANKS, LOWER):
-                shingles, begin = shingle_sets(words)
-                flat = pa.array((shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
-                rows = batch.slice(words.row, len(words.counts))
-                yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), flat)],
-                                                 names=["node", "keys", "set"])
-
-    sets = docs.join(small_side(wanted), "copy").select("text", "node", "keys").mapInArrow(read, "node long, keys array<long>, set array<int>")
-    sets = stored(sets, "shingle_sets")
+    sets = stored(_sets(wanted, docs, "node long, keys array<long>"), "shingle_sets")
     one = sets.select(F.col("node").alias("a"), F.explode("keys").alias("b"), F.col("set").alias("set_a")).where("a != b")
     two = sets.where(F.array_contains("keys", F.col("node"))).select(F.col("node").alias("b"), F.col("set").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return one.join(two, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("all"))
 
 
+def _open_pairs(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``nodes`` from different components that may be linked.
+
+    Among these nodes every shingle is counted, and each set is put in order from its rarest
+    shingle on. One that no other node has can't be shared, yet it fills the prefix: edited copies
+    of one text that differ too much have nothing but such shingles there and meet nobody.
+
+    Linked sets share at least t / (1 + t) of their summed sizes. So the larger one shows k of the
+    shared shingles among its first ``n - t * n + k``, and the smaller one already among its first
+    ``n - 2 * t / (1 + t) * n + k``. A node whose prefix would meet many others has a larger k.
+    """
+    sets = stored(_sets(nodes.select("copy", "node", "component"), docs, "node long, component long"), "open_sets")
+    rows = sets.select("node", "component", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    rows = rows.withColumn("nodes", F.count("*").over(Window.partitionBy("shingle"))).where("nodes > 1")
+    own = Window.partitionBy("node")
+    turn = own.orderBy("nodes", "shingle")
+    met = F.col("n") - F.count("*").over(own)  # shingles that no other node has
+    rows = rows.withColumn("common", F.count("*").over(own)).withColumn("place", met + F.row_number().over(turn))
+    larger, smaller = (F.col("n") - F.ceil(F.col("n") * share) for share in (F.lit(THRESHOLD) / 100, F.lit(2 * THRESHOLD) / (100 + THRESHOLD)))
+    rows = rows.where((F.col("common") * 100 >= F.col("n") * THRESHOLD) & (F.col("place") <= larger + MOST_MATCHES))
+    meets = F.sum(F.when(F.col("place") <= larger + 1, F.col("nodes"))).over(own)
+    most = F.least(F.lit(MOST_MATCHES), F.greatest(F.ceil(F.col("n") * THRESHOLD / 100), F.lit(1)))
+    k = F.least(most, 1 + F.floor(F.log2(1 + F.coalesce(meets, F.lit(0)) / USUAL_MEETINGS)))
+    rows = rows.withColumn("k", k.cast("int")).where(F.col("place") <= larger + F.col("k"))
+    rows = stored(rows.withColumn("early", F.col("place") <= smaller + F.col("k")).drop("nodes"), "open_prefixes")
+
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "common", "k", "early", "place"))) for s in "ab")
+    least = (F.col("n_a") + F.col("n_b")) * THRESHOLD
+    # Shared shingles up to this one, and those that may follow.
+    rank_a, rank_b = (F.col(f"place_{x}") - F.col(f"n_{x}") + F.col(f"common_{x}") for x in "ab")
+    reach = F.least(rank_a, rank_b) + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    fits = ((F.struct("n_a", "node_a") > F.struct("n_b", "node_b")) & (F.col("component_a") != F.col("component_b"))
+            & (F.col("n_b") * 100 >= F.col("n_a") * THRESHOLD) & (reach * (100 + THRESHOLD) >= least))
+    met = a.join(b.where("early_b"), (a["shingle"] == b["shingle"]) & fits)
+    return (met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("k_a", "k_b").alias("k")).count()
+            .where("count >= k").select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document.
 
@@ -149,7 +183,7 @@ def _groups_by_key(docs: DataFrame) -> DataFrame:
     """``key``, ``n_shingles`` and ``first``, the smallest key of the group, for rows of ``key`` and ``text``."""
     members = stored(_nodes(docs, _common_shingles(docs, "text"), "key", "text"), "shingle_prefixes")
     places = stored(members.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("copy"), *(F.first(c).alias(c) for c in ("n", "k", "p", "last"))), "shingle_nodes")
+        F.min("id").alias("copy"), F.first("n").alias("n")), "shingle_nodes")
     # One exchange by shingle serves the smallest nodes and the join with them.
     tokens = members.where("node is not null").select("node", F.explode("prefix").alias("token")).repartition("token").distinct()
     buckets = tokens.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
@@ -167,19 +201,10 @@ def _groups_by_key(docs: DataFrame) -> DataFrame:
     groups = connected_components(checked.where(near))
 
     # What is left: pairs in different components.
-    rows = shared.join(groups, "node", "left").join(places.drop("copy"), "node").withColumn("component", F.coalesce("component", "node"))
+    rows = shared.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    rows = stored(rows.join(mixed, "token", "left_semi").drop("pivot"), "open_shingles")
-    a, b = (rows.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "k", "p", "last"))) for s in "ab")
-    # Linked sets share at least t / (1 + t) of their summed sizes, which bounds the shingles that
-    # the one whose prefix ends first has alone. In units of 1 / (100 + THRESHOLD):
-    spare = F.when(F.col("last_a") <= F.col("last_b"), F.col("p_a") - F.col("n_a")).otherwise(F.col("p_b") - F.col("n_b"))
-    least = spare * (100 + THRESHOLD) + (F.col("n_a") + F.col("n_b")) * THRESHOLD
-    left = (a.join(b, "token").where("node_a < node_b and component_a != component_b")
-            .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * THRESHOLD))
-            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("k_a", "k_b").alias("k"), least.alias("least"))
-            .agg(F.count("*").alias("matches"))
-            .where((F.col("matches") >= F.col("k")) & (F.col("matches") * (100 + THRESHOLD) >= F.col("least"))).select("a", "b"))
+    left = rows.join(mixed, "token", "left_semi").select("node", "component").distinct().join(places.select("node", "copy"), "node")
+    left = _open_pairs(stored(left, "open_nodes"), texts)
     more = stored(_verified(stored(left, "open_pairs"), places, texts).where(near), "checked_pairs")
     groups = connected_components(checked.where(near).select("a", "b").union(more.select("a", "b")))
 

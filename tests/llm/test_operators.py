@@ -110,6 +110,29 @@ def test_repeats_of_earlier_documents_go(docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_long_and_edited_texts_link_at_exactly_the_threshold(spark):
+    """Against brute force: texts of 200,000 and 160,000 shingles, and a family of edited copies."""
+    long = [f"w{k}" for k in range(200_004)]
+    draw, base = random.Random(4), [f"x{k}" for k in range(120)]
+    texts = [long, long[:160_004], long[:159_990]]
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(draw.randrange(6)):
+            copy[draw.randrange(120)] = f"y{draw.randrange(5)}"
+        texts.append(copy)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if (a < 3) == (b < 3) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 10 and group[:3] == [0, 0, 0]
+    rows = [(k, " ".join(t), None, None) for k, t in enumerate(texts)]
+    got = by_id(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(4)))
+    assert [got[k]["component_id"] for k in range(len(rows))] == group
+
+
 def test_near_duplicates_form_groups(docs, no_docs):
     got = by_id(near_duplicate_groups(docs))
     assert [got[i]["component_id"] for i in range(len(TEXTS))] == [0, 0, 0, 3, 4, 5, 6, 7, 7, 9, 10, 11]
