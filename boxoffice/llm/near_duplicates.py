@@ -5,10 +5,10 @@ their first ``n - ceil(t * n) + k`` shingles, for any k, so only these prefixes
 
 Documents with equal sets are one node. Each node is first verified against one other, the
 smallest node of most of its prefix shingles, which joins large groups of copies with as many
-checks as members. In this step the order is that of hashes, with very common shingles last.
+checks as members. In this step the order is that of hashes, with very common shingles last, and
+k is a twentieth of the set, so that a passage in common does not make two texts candidates.
 
-Nodes that still share a shingle with another component are looked at again. Their shingles are
-counted, so that the rarest come first, and k grows with the number of nodes that a prefix would
+Nodes that still share so much with other components are looked at again. Their shingles are counted, so that the rarest come first, and k grows with the number of nodes that a prefix would
 meet: it gets longer, and more of it must be shared before a pair is verified.
 """
 
@@ -30,6 +30,8 @@ THRESHOLD = 80  # per cent
 # A shingle is common when more than one in so many documents has it; the average length
 # times this bounds the number of common shingles.
 COMMON_SHARE = 1000
+# A prefix of n shingles' set is long enough to show 1 + n / 20 shared ones.
+MATCH_EVERY = 20
 MOST_MATCHES = 16
 # Nodes met in all shingles of a prefix from which on more than one of them must be shared.
 USUAL_MEETINGS = 1 << 16
@@ -79,7 +81,7 @@ def _nodes(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str) -> D
                     own, last = shingles[begin[d]:begin[d + 1]], late[begin[d]:begin[d + 1]]
                     own = np.concatenate((own[~last], own[last]))
                     size = len(own) - -(-THRESHOLD * len(own) // 100)
-                    prefix.append(own[:size + 1] >> np.uint64(20))
+                    prefix.append(own[:size + 1 + len(own) // MATCH_EVERY] >> np.uint64(20))
                 at = np.concatenate(([0], np.cumsum([len(p) for p in prefix])))
                 flat = np.concatenate(prefix).astype(np.int64) if prefix else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -203,7 +205,10 @@ def _groups_by_key(docs: DataFrame) -> DataFrame:
     # What is left: pairs in different components.
     rows = shared.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    left = rows.join(mixed, "token", "left_semi").select("node", "component").distinct().join(places.select("node", "copy"), "node")
+    left = rows.join(mixed, "token", "left_semi").groupBy("node", "component").agg(F.count("*").alias("matches"))
+    # Texts that only have a passage in common don't show enough of it, whatever the other's size.
+    least = 1 + F.floor(F.ceil(F.col("n") * THRESHOLD / 100) / MATCH_EVERY)
+    left = left.join(places, "node").where(F.col("matches") >= least).select("node", "component", "copy")
     left = _open_pairs(stored(left, "open_nodes"), texts)
     more = stored(_verified(stored(left, "open_pairs"), places, texts).where(near), "checked_pairs")
     groups = connected_components(checked.where(near).select("a", "b").union(more.select("a", "b")))
