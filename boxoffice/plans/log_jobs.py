@@ -94,15 +94,12 @@ def apply_request_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out
         last = log.last()
         left = requests.where(F.col("request_id") > last["last_request"]) if last else requests
         n = left.count()
+        if last and not n:
+            return log.outcomes()
         if n > batch_requests:
             end = left.agg(F.percentile_approx("request_id", batch_requests / n)).first()[0]
-            log.apply(stored, left.where(F.col("request_id") <= end), as_of)
-        elif n or not last:
-            log.apply(stored, left, as_of)
-        else:
-            return log.outcomes()
-        if n <= batch_requests:
-            return log.outcomes()
+            left = left.where(F.col("request_id") <= end)
+        log.apply(stored, left, as_of)
 
 
 def _close(spark: SparkSession, folder: str, as_of, out_dir: str | None) -> tuple[State, State]:
