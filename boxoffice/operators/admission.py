@@ -10,7 +10,9 @@ but the fold only runs where it matters:
   shares no member with another group of that showing at once; only groups with
   shared members are folded, and they are few;
 * only showings with more demand than free seats fold all their groups, one
-  showing per task, over compact rows (request id, size, member ids).
+  showing per task, over compact rows (request id, size, member ids);
+* a showing with more than ``FOLD_GROUPS`` groups to fold is not held by one task:
+  its groups are seated in rounds over all tasks.
 
 Seats left after each decision come from a skew-safe running sum.
 """
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.operators import ordering
+from boxoffice.operators.seating import decide_seats
 from boxoffice.session import materialize
 
+FOLD_GROUPS = 50_000  # groups of one showing that a task takes in at once
 FOLD_SCHEMA = "request_id bigint, accepted boolean"
 
 
@@ -44,7 +48,35 @@ def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["request_id", "accepted"])
 
 
-def admit_groups(groups: DataFrame, free_seats: DataFrame) -> DataFrame:
+def _seat_in_rounds(groups: DataFrame) -> DataFrame:
+    """Serial admission of popular showings' groups, as ``request_id, accepted``.
+
+    Every round refuses groups that name someone of an earlier group accepted in the last round,
+    and seats the others. A verdict is final once those of all earlier groups are, so the rounds
+    end, with the serial result. They are about as many as groups hang together in a row by members.
+    """
+    key = ["id_event", "request_id"]
+    people = groups.select(*key, F.explode("members").alias("m"))
+    shared = people.groupBy("id_event", "m").count().where("count > 1")
+    people = materialize(people.join(shared, ["id_event", "m"], "left_semi"))
+    free = groups.select("id_event", "free").distinct()
+    verdicts = groups.select(*key, F.lit(True).alias("accepted"))
+    while True:
+        first = (people.join(verdicts.where("accepted"), key, "left_semi")
+                 .groupBy("id_event", "m").agg(F.min("request_id").alias("first")))
+        named = (people.join(first, ["id_event", "m"]).where("first < request_id")
+                 .select(*key, F.lit(True).alias("named")).distinct())
+        marked = materialize(groups.select(*key, "size").join(named, key, "left"))
+        need = F.when(F.col("named"), 0).otherwise(F.col("size"))
+        seats = decide_seats(marked.select(*key, need.alias("need"), need.alias("take"), F.lit(0).alias("give")), free)
+        decided = materialize(seats.join(marked, key).select(
+            *key, (~F.col("refused") & F.col("named").isNull()).alias("accepted")))
+        if decided.join(verdicts.withColumnRenamed("accepted", "last"), key).where("accepted != last").isEmpty():
+            return decided.select("request_id", "accepted")
+        verdicts = decided
+
+
+def admit_groups(groups: DataFrame, free_seats: DataFrame, fold_groups: int = FOLD_GROUPS) -> DataFrame:
     """Decide ``groups`` (request_id, id_event, members array<bigint>) against
     ``free_seats`` (id_event, free). Returns request_id, id_event, accepted, seats_left.
 
@@ -67,11 +99,15 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame) -> DataFrame:
 
     direct = g.filter(F.col("_roomy") & ~F.col("_overlaps")).select(
         "request_id", F.lit(True).alias("accepted"))
-    to_fold = g.filter(~F.col("_roomy") | F.col("_overlaps")).select(
-        "request_id", "id_event", "size", "members",
-        F.when(F.col("_roomy"), F.lit(None)).otherwise(F.col("free")).cast("bigint").alias("free"))
-    folded = to_fold.groupBy("id_event").applyInPandas(_fold, FOLD_SCHEMA)
+    to_fold = g.filter(~F.col("_roomy") | F.col("_overlaps"))
+    popular = materialize(to_fold.groupBy("id_event").count().where(F.col("count") > fold_groups))
+    bound = F.when(F.col("_roomy"), F.lit(None)).otherwise(F.col("free")).cast("bigint")
+    folded = (to_fold.join(popular, "id_event", "left_anti")
+              .select("request_id", "id_event", "size", "members", bound.alias("free"))
+              .groupBy("id_event").applyInPandas(_fold, FOLD_SCHEMA))
     decided = direct.unionByName(folded)
+    if not popular.isEmpty():
+        decided = decided.unionByName(_seat_in_rounds(to_fold.join(popular, "id_event", "left_semi")))
 
     taken = materialize(g.select("request_id", "id_event", "size", "free")
              .join(decided, "request_id")

@@ -5,12 +5,12 @@ Run on the table set with nulls, repeats and repeated keys, and on sf0.01.
 
 import pytest
 
-from boxoffice.plans import (audit_jobs, batch_jobs, group_jobs, load_jobs, result_sql,
+from boxoffice.plans import (audit_jobs, batch_jobs, group_jobs, load_jobs, privacy_jobs, result_sql,
                              report_jobs, rule_jobs, stream_jobs)
 from tests.conftest import data_dir
 from tests.sql_compare import compare, duck
 
-MODULES = (report_jobs, audit_jobs, rule_jobs, group_jobs, load_jobs, batch_jobs, stream_jobs)
+MODULES = (report_jobs, audit_jobs, rule_jobs, group_jobs, load_jobs, batch_jobs, privacy_jobs, stream_jobs)
 JOB_NAMES = {"fill_defaults": "fill_showing_defaults"}
 
 
