@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from boxoffice.llm.html_blocks import Block
+from boxoffice.llm.html_blocks import PATH_SIZE, Block
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
+WORD_SIZE, HIDDEN = 32, 24
 INPUT = PATH_SIZE + WORD_SIZE + 2
 
 
@@ -17,8 +17,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     """A row per block: hashed tag path, hashed words and length."""
     out = np.zeros((len(blocks), INPUT), np.float32)
     for row, block in zip(out, blocks):
-        for name in block.path:
-            row[zlib.crc32(name.encode()) % PATH_SIZE] = 1
+        path = np.frombuffer(block.place.path.to_bytes(PATH_SIZE // 8, "little"), np.uint8)
+        row[:PATH_SIZE] = np.unpackbits(path, bitorder="little")
         words = block.text.encode().split()
         places = np.fromiter((zlib.crc32(w) for w in words), np.int64, len(words)) % WORD_SIZE
         row[PATH_SIZE:-2] = np.bincount(places, minlength=WORD_SIZE) / len(words)

@@ -57,7 +57,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``start`` (word) and ``similarity``.
 
     One row per document and item, for the most similar window (the first of equals). Words
-    are runs of characters other than ASCII white space, in lower case. Null or
+    are runs of characters other than ASCII white space, in lower case. An item of fewer than five
+    words counts only as a whole text, since such phrases occur in clean documents too. Null or
     empty texts and items match nothing. Repeated rows give one result. Clean documents have
     no row.
     """

@@ -17,16 +17,10 @@ from pyspark.sql import functions as F
 from boxoffice.llm.block_labeller import BlockLabeller, vectors
 from boxoffice.llm.html_blocks import Block, read_blocks
 
-# Elements and class, id or role words that mark what surrounds an article.
-AROUND = set("head nav header footer aside form button select menu dialog .nav .menu .navbar .header .footer .sidebar .ad .ads .advert "
-             ".advertisement .banner .cookie .cookies .consent .notice .promo .sponsored .related .share .social .comment .comments "
-             ".breadcrumb .breadcrumbs .pagination .newsletter .subscribe .login .popup .modal .widget .copyright".split())
-
 
 def sample_label(block: Block) -> bool:
     """Whether a training block counts as main text."""
-    inside = max((i for i, name in enumerate(block.path) if name in ("article", "main")), default=-1)
-    return not any(name in AROUND for name in block.path[inside + 1:]) and (inside >= 0 or len(block.text.split()) > 10)
+    return not block.place.aside and (block.place.article or len(block.text.split()) > 10)
 
 
 def train_labeller(pages: DataFrame, html_col: str, sample_pages: int) -> BlockLabeller:
@@ -44,6 +38,7 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 400, id_col: str = "
                       html_col: str = "html") -> DataFrame:
     """``text`` (the main blocks of a page, joined by spaces) and ``n_chars`` of every page.
 
+    Text that browsers do not show as such (in scripts, styles, templates or drawings) is never part of it.
     Character references are decoded and white space within a block becomes one space. A null
     or empty page has an empty text. One row per input row.
     """

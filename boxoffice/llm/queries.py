@@ -59,8 +59,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced, under the key in SURROGATE_KEY if it is set."""
-    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "documents"))
+    """Every document with personal data replaced, under the secret key that SURROGATE_KEY must hold."""
+    return replace_personal_data(table(spark, folder, "documents"), os.environ["SURROGATE_KEY"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,12 +33,21 @@ KINDS = {
 UNNAMED = "|".join(f"(?:{p})" for p in KINDS.values())
 ANY = f"{UNNAMED}|(?:{TITLED})"
 
-# Given names by the title's gender and the name's script.
-GIVEN_NAMES = {
-    ("male", "latin"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karim", "Leo"],
-    ("female", "latin"): ["Anna", "Berta", "Clara", "Diana", "Elena", "Frida", "Greta", "Helena", "Irene", "Julia", "Karla", "Laura"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Максим", "Олег", "Павел"],
-    ("female", "cyrillic"): ["Анна", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Инна", "Клара", "Лидия", "Мария", "Нина", "Ольга"],
+# Given names are composed: a beginning, two syllables and an ending that fits the title's gender.
+# With about a million names for each gender and script, two people rarely draw the same one.
+BEGINNINGS = {
+    "latin": "Ad Al Ar Bel Ber Cal Dar El Fal Gar Hel Il Jor Kar Lor Mar Mel Nor Or Per Ral Sel Tal Val Vin Wil".split(),
+    "cyrillic": "Ад Ал Ан Бел Вал Гал Дар Ел Зар Ил Йор Кар Лар Мар Мел Нел Ол Пал Рал Сел Тал Фел Хел Эл Юл Яр".split(),
+}
+SYLLABLES = {
+    "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бдфгклмнпрствз" for v in "аеиоу"],
+}
+ENDINGS = {
+    ("male", "latin"): ["n", "r", "s", "l", "rd", "nd", "lf", "rt", "ric", "ton"],
+    ("female", "latin"): ["na", "la", "ra", "da", "ta", "sa", "nia", "lia", "ria", "ssa"],
+    ("male", "cyrillic"): ["н", "р", "с", "л", "рд", "нт", "й", "рт", "мир", "слав"],
+    ("female", "cyrillic"): ["на", "ла", "ра", "да", "та", "са", "ния", "лия", "рия", "сса"],
 }
 # A character is replaced by another of its own class.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -70,13 +79,13 @@ def _surrogate(key: str) -> Column:
                        _reshape(F.regexp_extract(entity, r"@(.*)\.", 1), key, entity, turn), F.lit("."),
                        F.substring_index(entity, ".", -1))
     octets = F.concat_ws(".", *(( _draw(key, [entity, turn_text, F.lit(str(i))], 254) + 1).cast("string") for i in range(4)))
-    lists = F.create_map(*(x for (g, s), names in GIVEN_NAMES.items() for x in (F.lit(f"{g} {s}"), F.array(*map(F.lit, names)))))
+    parts = F.create_map(*(x for (gender, script), endings in ENDINGS.items() for x in (
+        F.lit(f"{gender} {script}"), F.lit([BEGINNINGS[script], SYLLABLES[script], SYLLABLES[script], endings]))))
     script = F.when(entity.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = lists[F.concat_ws(" ", kind, script)]
-    pick = F.element_at(given, (_draw(key, [entity, turn_text, F.lit("given")], 12) + 1).cast("int"))
-    # There are more given names than the lists hold.
+    given = F.array_join(F.transform(parts[F.concat_ws(" ", kind, script)], lambda options, i: F.element_at(
+        options, (_draw(key, [entity, turn_text, i.cast("string")], F.size(options)) + 1).cast("int"))), "")
     drawn = (F.when(kind == "email", mailbox).when(kind == "ip", octets)
-             .when(kind.isin("male", "female") & (turn < 4), pick).otherwise(_reshape(entity, key, entity, turn)))
+             .when(kind.isin("male", "female"), given).otherwise(_reshape(entity, key, entity, turn)))
     # A format with too few values for its entities is left after some turns.
     return F.when(turn < 12, drawn).otherwise(F.concat(drawn, turn_text))
 
@@ -116,7 +125,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Every document's ``text`` with surrogates in place of personal data, and ``n_replaced``.
 
     A null text stays null. Repeated rows are treated alike and all kept; other columns are
-    left out. ``key`` is secret: with it, the same entity gets the same surrogate in later runs.
+    left out. ``key`` is secret: with it, the same entity gets the same surrogate in later runs,
+    unless other entities there have drawn that one too.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))

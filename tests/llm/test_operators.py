@@ -239,6 +239,17 @@ def test_later_mentions_get_the_same_surrogates(spark):
     assert name == f"Mr. {surname}" and one == two != "ann@x.com" and got[1]["n_replaced"] == 3
 
 
+def test_many_women_get_distinct_female_names(spark):
+    # Made-up people.
+    names = [f"Ma{a}{b}{c}" for a in "bdfgklmnpr" for b in "aeiouyäöüé" for c in "bdfgklmnpr"]
+    docs = spark.createDataFrame([(i, f"Frau {n} Huber") for i, n in enumerate(names)], "doc_id long, text string")
+    got = {i: r["text"].split(" ") for i, r in by_id(replace_personal_data(docs, "key")).items()}
+    assert len({given for _, given, _ in got.values()}) == len(names) == 1000
+    assert all(re.fullmatch("[A-Z][a-z]+a", given) for _, given, _ in got.values()) and len({surname for _, _, surname in got.values()}) == 1
+    alone = by_id(replace_personal_data(docs.where("doc_id = 7"), "key"))
+    assert alone[7]["text"].split(" ") == got[7]
+
+
 def test_leaks_are_found_with_small_changes(spark):
     item = prose(7, 30)
     changed = item[:10] + ["new"] + item[11:]
@@ -287,6 +298,13 @@ def test_labeller_on_held_out_pages():
     assert np.mean(np.concatenate([(p > 0.5) == (y > 0.5) for p, y in zip(found, labels[100:])])) > 0.98
 
 
+def test_hidden_text_is_no_block_and_deep_pages_are_read():
+    hidden = "<noscript><p>a</p></noscript><template><div>b</div></template><svg><text>c</text></svg><style>d</style>"
+    assert [b.text for b in read_blocks(f"<article><p>one{hidden}two</p></article>")] == ["one", "two"]
+    deep = read_blocks("".join(f"<div class='c{i}'>x</p>" for i in range(50_000)) + "<article><nav>menu</nav>end")
+    assert len(deep) == 50_002 and not sample_label(deep[-2]) and sample_label(deep[-1])
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(i, "u", page(i)) for i in range(100)] + [(100, None, None), (101, "u", ""), (102, "u", "<p>&lt;unfinished &am")]
     got = {r["page_id"]: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
