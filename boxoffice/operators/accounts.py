@@ -24,9 +24,12 @@ def rotate_credentials(state: State, changes: DataFrame, fold_changes: int = FOL
     ``fold_changes`` of them is spread over tasks instead.
     """
     changes = changes.select("request_id", "id_user", "old_hash", "new_hash")
-    busy = materialize(changes.groupBy("id_user").count().where(F.col("count") > fold_changes))
-    statuses, hashes = _fold(state, changes.join(busy, "id_user", "left_anti"))
-    if not busy.isEmpty():
+    busy = changes.groupBy("id_user").count().where(F.col("count") > fold_changes)
+    if busy.isEmpty():
+        statuses, hashes = _fold(state, changes)
+    else:
+        busy = materialize(busy)
+        statuses, hashes = _fold(state, changes.join(busy, "id_user", "left_anti"))
         more = _follow(state.user_account.join(busy, "id_user", "left_semi"),
                        materialize(changes.join(busy, "id_user", "left_semi")))
         statuses, hashes = statuses.unionByName(more[0]), hashes.unionByName(more[1])

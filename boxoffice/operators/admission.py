@@ -100,14 +100,17 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame, fold_groups: int = FO
     direct = g.filter(F.col("_roomy") & ~F.col("_overlaps")).select(
         "request_id", F.lit(True).alias("accepted"))
     to_fold = g.filter(~F.col("_roomy") | F.col("_overlaps"))
-    popular = materialize(to_fold.groupBy("id_event").count().where(F.col("count") > fold_groups))
+    popular = to_fold.groupBy("id_event").count().where(F.col("count") > fold_groups)
+    if popular.isEmpty():
+        decided = direct
+    else:
+        popular = materialize(popular)
+        decided = direct.unionByName(_seat_in_rounds(to_fold.join(popular, "id_event", "left_semi")))
+        to_fold = to_fold.join(popular, "id_event", "left_anti")
     bound = F.when(F.col("_roomy"), F.lit(None)).otherwise(F.col("free")).cast("bigint")
-    folded = (to_fold.join(popular, "id_event", "left_anti")
-              .select("request_id", "id_event", "size", "members", bound.alias("free"))
+    folded = (to_fold.select("request_id", "id_event", "size", "members", bound.alias("free"))
               .groupBy("id_event").applyInPandas(_fold, FOLD_SCHEMA))
-    decided = direct.unionByName(folded)
-    if not popular.isEmpty():
-        decided = decided.unionByName(_seat_in_rounds(to_fold.join(popular, "id_event", "left_semi")))
+    decided = decided.unionByName(folded)
 
     taken = materialize(g.select("request_id", "id_event", "size", "free")
              .join(decided, "request_id")

@@ -1,8 +1,8 @@
 """Keys, NULLs, domains, row checks and references as set-based audits.
 
 Each audit returns ``(table_name, row_key, rule, detail)`` rows, one per broken
-rule and row. A table is scanned once per audit: the column tests of a table are
-gathered into an array and exploded, instead of one scan per column. Deletes and
+rule and row. A table is scanned once for all tests that look at single rows: the failed
+ones are gathered into an array and exploded, instead of one scan per column. Deletes and
 re-keys that the store would cascade or refuse are applied to whole tables.
 """
 
@@ -24,46 +24,61 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _explode_failures(df: DataFrame, table: S.Table, rule: str,
-                      tests: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (row, failed test); tests are (detail, failing-condition) pairs."""
-    any_failed = reduce(lambda a, b: a | b, [F.coalesce(t, F.lit(False)) for _, t in tests])
-    flagged = F.array_compact(F.array(*[F.when(t, F.lit(d)) for d, t in tests]))
-    return (df.filter(any_failed)
-            .select(F.lit(table.name).alias("table_name"),
-                    row_key(*table.primary_key).alias("row_key"),
-                    F.lit(rule).alias("rule"),
-                    F.explode(flagged).alias("detail"))
-            .distinct())
+Test = tuple[str, str, Column]  # rule, detail and failing condition
+
 
+def _failures(state: State, tests: dict[str, list[Test]]) -> DataFrame:
+    """One row per stored row and test that it fails, from one scan of each table."""
+    frames = []
+    for name, of_table in tests.items():
+        failed = F.array_compact(F.array(*[F.when(t, F.struct(F.lit(rule).alias("rule"), F.lit(detail).alias("detail")))
+                                           for rule, detail, t in of_table]))
+        any_failed = reduce(lambda a, b: a | b, [F.coalesce(t, F.lit(False)) for _, _, t in of_table])
+        frames.append(state.table(name).filter(any_failed)
+                      .select(F.lit(name).alias("table_name"), row_key(*S.BY_NAME[name].primary_key).alias("row_key"),
+                              F.explode(failed).alias("failed"))
+                      .select("table_name", "row_key", "failed.*"))
+    return _union(frames).distinct()
 
-def not_null_tests(table: S.Table) -> list[tuple[str, Column]]:
-    return [(c.name, F.col(c.name).isNull()) for c in table.columns if c.required]
 
+def not_null_tests(table: S.Table) -> list[Test]:
+    return [("NOT_NULL", c.name, F.col(c.name).isNull()) for c in table.columns if c.required]
 
-def domain_tests(table: S.Table) -> list[tuple[str, Column]]:
+
+def domain_tests(table: S.Table) -> list[Test]:
     tests = []
     for c in table.columns:
         x = F.col(c.name)
         if c.dtype == S.LONG:
-            tests.append((c.name, (x < 0) | (x > S.UINT_MAX)))
+            tests.append(("DOMAIN", c.name, (x < 0) | (x > S.UINT_MAX)))
         elif c.dtype == S.MONEY:
-            tests.append((c.name, F.abs(x) >= S.MONEY_LIMIT))
+            tests.append(("DOMAIN", c.name, F.abs(x) >= S.MONEY_LIMIT))
         elif c.is_time:
-            tests.append((c.name, ~is_time_of_day(x)))
+            tests.append(("DOMAIN", c.name, ~is_time_of_day(x)))
         elif c.max_len is not None:
-            tests.append((c.name, F.char_length(x) > c.max_len))
+            tests.append(("DOMAIN", c.name, F.char_length(x) > c.max_len))
     return tests
 
 
+def row_tests(table: S.Table) -> list[Test]:
+    return [("CHECK", detail, F.expr(failing)) for name, detail, failing in ROW_CHECKS if name == table.name]
+
+
 def check_not_null(state: State) -> DataFrame:
-    return _union([_explode_failures(state.table(t.name), t, "NOT_NULL", not_null_tests(t))
-                   for t in S.STATE_TABLES])
+    return _failures(state, {t.name: not_null_tests(t) for t in S.STATE_TABLES})
 
 
 def check_column_domains(state: State) -> DataFrame:
-    return _union([_explode_failures(state.table(t.name), t, "DOMAIN", domain_tests(t))
-                   for t in S.STATE_TABLES])
+    return _failures(state, {t.name: domain_tests(t) for t in S.STATE_TABLES})
+
+
+def check_row_predicates(state: State) -> DataFrame:
+    return _failures(state, {t.name: row_tests(t) for t in S.STATE_TABLES if row_tests(t)})
+
+
+def check_rows(state: State) -> DataFrame:
+    """The audits for NULLs, column domains and row checks in one pass."""
+    return _failures(state, {t.name: not_null_tests(t) + domain_tests(t) + row_tests(t) for t in S.STATE_TABLES})
 
 
 def _key_columns(cols: tuple[str, ...]) -> list[Column]:
@@ -83,11 +98,18 @@ def _clashes(df: DataFrame, table: S.Table, detail: str, cols: tuple[str, ...])
             .distinct())
 
 
+def _repeated(df: DataFrame, table: S.Table) -> DataFrame:
+    """Primary keys that several rows have. NULL key parts never clash."""
+    return (df.dropna(subset=list(table.primary_key)).groupBy(*table.primary_key).count().where("count > 1")
+            .select(F.lit(table.name).alias("table_name"), row_key(*table.primary_key).alias("row_key"),
+                    F.lit("UNIQUE").alias("rule"), F.lit("primary").alias("detail")))
+
+
 def check_unique_keys(state: State) -> DataFrame:
     frames = []
     for t in S.STATE_TABLES:
         df = state.table(t.name)
-        frames.append(_clashes(df, t, "primary", t.primary_key))
+        frames.append(_repeated(df, t))
         for detail, cols in t.unique_keys.items():
             frames.append(_clashes(df, t, detail, cols))
     return _union(frames)
@@ -101,14 +123,6 @@ ROW_CHECKS: tuple[tuple[str, str, str], ...] = (
 )
 
 
-def check_row_predicates(state: State) -> DataFrame:
-    frames = []
-    for name, detail, failing in ROW_CHECKS:
-        frames.append(_explode_failures(state.table(name), S.BY_NAME[name], "CHECK",
-                                        [(detail, F.expr(failing))]))
-    return _union(frames)
-
-
 def check_foreign_keys(state: State) -> DataFrame:
     frames = []
     for child, col, parent, pcol in S.FOREIGN_KEYS:

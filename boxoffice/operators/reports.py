@@ -45,16 +45,23 @@ def sponsorship_status(state: State, as_of) -> DataFrame:
         "contract_end_date", "contract_value", "sponsor_level", "current_status")
 
 
-def event_sponsorships(state: State, as_of) -> DataFrame:
-    return (_contract_rows(state, as_of)
+def _only(rows: DataFrame, **keys: int | None) -> DataFrame:
+    """The rows with the given keys; ``None`` stands for all."""
+    for column, key in keys.items():
+        rows = rows if key is None else rows.filter(F.col(column) == key)
+    return rows
+
+
+def event_sponsorships(state: State, as_of, id_event: int | None = None) -> DataFrame:
+    return (_only(_contract_rows(state, as_of), id_event=id_event)
             .select("id_event", "id_sponsor", "sponsor_name", "contract_value",
                     "contract_start_date", "contract_end_date", "current_status",
                     "sponsor_level")
             .orderBy("id_event", F.desc("contract_value"), "id_sponsor"))
 
 
-def sponsor_portfolio(state: State, as_of) -> DataFrame:
-    return (_contract_rows(state, as_of)
+def sponsor_portfolio(state: State, as_of, id_sponsor: int | None = None) -> DataFrame:
+    return (_only(_contract_rows(state, as_of), id_sponsor=id_sponsor)
             .select("id_sponsor", "id_event", "event_title", "contract_value",
                     "contract_start_date", "contract_end_date", "current_status",
                     "sponsor_level")

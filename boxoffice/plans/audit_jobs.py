@@ -67,9 +67,8 @@ def business_rule_violations(state: State, as_of) -> DataFrame:
 
 
 def audit_state(state: State, as_of) -> DataFrame:
-    frames = [C.check_not_null(state), C.check_column_domains(state),
-              C.check_unique_keys(state), C.check_row_predicates(state),
-              C.check_foreign_keys(state), business_rule_violations(state, as_of)]
+    frames = [C.check_rows(state), C.check_unique_keys(state), C.check_foreign_keys(state),
+              business_rule_violations(state, as_of)]
     return reduce(DataFrame.unionByName, frames).distinct()
 
 

@@ -31,21 +31,24 @@ def sponsorship_status(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return R.sponsorship_status(load_state(spark, folder), as_of)
 
 
-def event_sponsorships(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return R.event_sponsorships(load_state(spark, folder), as_of)
+def event_sponsorships(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, id_event: int | None = None) -> DataFrame:
+    return R.event_sponsorships(load_state(spark, folder), as_of, id_event)
 
 
-def sponsor_portfolio(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return R.sponsor_portfolio(load_state(spark, folder), as_of)
+def sponsor_portfolio(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, id_sponsor: int | None = None) -> DataFrame:
+    return R.sponsor_portfolio(load_state(spark, folder), as_of, id_sponsor)
 
 
 def user_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return R.user_tickets(load_state(spark, folder))
 
 
-def single_ticket(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticket details for every pair named by the cancellation requests of the log."""
-    pairs = requests_of(spark, folder, "ticket_requests", "unregister")
+def single_ticket(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Ticket details for pairs of ``id_event`` and ``id_participant``.
+
+    By default, these are all pairs that the cancellation requests of the log name.
+    """
+    pairs = requests_of(spark, folder, "ticket_requests", "unregister") if pairs is None else pairs
     return R.single_ticket(load_state(spark, folder), pairs)
 
 
@@ -71,8 +74,9 @@ def ticket_codes(spark: SparkSession, folder: str) -> DataFrame:
     return R.ticket_codes(load_state(spark, folder))
 
 
-def validate_ticket_codes(spark: SparkSession, folder: str) -> DataFrame:
-    scans = requests_of(spark, folder, "gate_scans")
+def validate_ticket_codes(spark: SparkSession, folder: str, scans: DataFrame | None = None) -> DataFrame:
+    """Tickets of the scanned codes (``scan_id`` and ``code``), by default of the whole scan log."""
+    scans = requests_of(spark, folder, "gate_scans") if scans is None else scans
     return R.validate_ticket_codes(load_state(spark, folder), scans)
 
 

@@ -18,10 +18,8 @@ COLUMN_RULES = ("NOT_NULL", "DOMAIN")
 
 def first_broken_rule(table: S.Table):
     """The first column rule a row breaks ('NOT_NULL' or 'DOMAIN' with the column), or NULL."""
-    tests = ([("NOT_NULL", d, t) for d, t in not_null_tests(table)]
-             + [("DOMAIN", d, t) for d, t in domain_tests(table)])
     rule = F.lit(None).cast("string")
-    for r, d, t in reversed(tests):
+    for r, d, t in reversed(not_null_tests(table) + domain_tests(table)):
         rule = F.when(F.coalesce(t, F.lit(False)), F.lit(f"{r}:{d}")).otherwise(rule)
     return rule
 
