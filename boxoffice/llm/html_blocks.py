@@ -6,7 +6,9 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var".split())
@@ -21,8 +23,12 @@ AROUND = set("head nav header footer aside form button select menu dialog .nav .
 PATH_SIZE = 96
 
 
-@dataclass(frozen=True)
-class Place:
+@lru_cache(4096)
+def _bit(name: str) -> int:
+    return 1 << zlib.crc32(name.encode()) % PATH_SIZE
+
+
+class Place(NamedTuple):
     """An element with all those it lies in.
 
     ``path`` has a bit for the hash of each of their names, classes, ids and roles, so it stays
@@ -36,9 +42,9 @@ class Place:
     hidden: bool = False
 
     def inside(self, tag: str, marks: list[str]) -> Place:
-        path = self.path
-        for name in (tag, *marks):
-            path |= 1 << zlib.crc32(name.encode()) % PATH_SIZE
+        path = self.path | _bit(tag)
+        for mark in marks:
+            path |= _bit(mark)
         begins = tag in ("article", "main")
         aside = (self.aside and not begins) or not AROUND.isdisjoint((tag, *marks))
         return Place(tag, path, self.article or begins, aside, self.hidden or tag in _SILENT)
