@@ -9,16 +9,17 @@ through the seats of one showing. Both are followed in turns:
 2. Every showing takes these wants in order (``seating``), which gives a new list of refused
    requests.
 
-A turn that starts with the same list as the one before it is final. As no request depends on a
-later one, every turn settles at least the earliest request that was still wrong, so this ends
-with the outcome of handling the requests one at a time. Only accounts with requests for
-showings that could run out of seats take part in the turns.
+A list that equals the one before it is final. As no request depends on a later one, every turn
+settles at least the earliest request that was still wrong, so this ends with the outcome of
+handling the requests one at a time. Only accounts with requests for showings that could run out
+of seats take part in the turns, and after the first turn only those whose refused requests changed.
 
 Requests name people by ids that were known when the log began; a higher id is unknown.
 """
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -41,7 +42,9 @@ CANCELLED = ("PARTICIPANT_REMOVED", "PARTICIPANT_KEPT")
 LINE = {"account": "bigint", "request_id": "bigint", "pos": "bigint", "kind": "string", "id_event": "bigint", "old_event": "bigint",
         "known_event": "boolean", "fault": "string", "person": "bigint", "who": "bigint", "owned": "boolean", "young": "boolean",
         "new_fault": "string"}
+Line = namedtuple("Line", LINE)
 PEOPLE, TICKETS = -2, -1  # in place of the request id, so that they come first
+REFUSED = -2  # as ``pos`` of a line before a request that finds too few seats
 
 # What happened: to a request, a ticket it issued, a stored ticket, a person it added or a stored person.
 EVENTS = {"what": "string", "account": "bigint", "request_id": "bigint", "pos": "bigint", "status": "string", "id_event": "bigint",
@@ -76,36 +79,36 @@ class Book:
                 people.remove(person)
 
 
-def _single(book: Book, head: dict, line: dict, refused: bool) -> tuple[str, int, int, object]:
+def _single(book: Book, head: Line, line: Line, refused: bool) -> tuple[str, int, int, object]:
     """Status, needed and taken seats, and the person (None: to be added) of a request for one seat."""
-    swap = head["kind"] == "swap"
-    if head["kind"] == "new":
-        people = book.named.get(line["who"], []) if line["who"] is not None else []
+    swap = head.kind == "swap"
+    if head.kind == "new":
+        people = book.named.get(line.who, []) if line.who is not None else []
         person = people[0] if people else None
-        fault = ("AMBIGUOUS_PARTICIPANT" if len(people) > 1 else head["fault"] or (None if people else line["new_fault"]))
+        fault = ("AMBIGUOUS_PARTICIPANT" if len(people) > 1 else head.fault or (None if people else line.new_fault))
         done = "REGISTERED_EXISTING" if people else "REGISTERED_NEW"
     else:
-        person, done = line["person"], "SWAPPED" if swap else "REGISTERED"
-        fault = head["fault"] or ("UNKNOWN_PARTICIPANT" if person not in book.tickets else None if line["owned"] else "NOT_OWNER")
-    fault = fault or (None if head["known_event"] else "UNKNOWN_EVENT")
+        person, done = line.person, "SWAPPED" if swap else "REGISTERED"
+        fault = head.fault or ("UNKNOWN_PARTICIPANT" if person not in book.tickets else None if line.owned else "NOT_OWNER")
+    fault = fault or (None if head.known_event else "UNKNOWN_EVENT")
     if fault:
         return (fault if fault in ("TITLE_DIFFERS", "PRICE_DIFFERS") or not swap else "SWAP_REJECTED"), 0, 0, person
-    late = "UNDER_AGE" if line["young"] else "DUPLICATE" if head["id_event"] in book.tickets.get(person, ()) else None
+    late = "UNDER_AGE" if line.young else "DUPLICATE" if head.id_event in book.tickets.get(person, ()) else None
     status = "SOLD_OUT" if refused else late or done
     return ("SWAP_REJECTED" if swap and status != done else status), 1, 0 if late else 1, person
 
 
-def _group(book: Book, head: dict, lines: list[dict], refused: bool) -> tuple[str, int, int, list]:
-    people, listed, ok = [], set(), not head["fault"]
+def _group(book: Book, head: Line, lines: list[Line], refused: bool) -> tuple[str, int, int, list]:
+    people, listed, ok = [], set(), not head.fault
     for line in lines:
-        if head["kind"] == "group":
-            found = book.named.get(line["who"], []) if line["who"] is not None else []
-            person, key = (found[0] if found else None), line["who"]
-            ok = ok and len(found) < 2 and bool(found or not line["new_fault"])
+        if head.kind == "group":
+            found = book.named.get(line.who, []) if line.who is not None else []
+            person, key = (found[0] if found else None), line.who
+            ok = ok and len(found) < 2 and bool(found or not line.new_fault)
         else:
-            person = key = line["person"]
-            ok = ok and person in book.tickets and bool(line["owned"])
-        ok = ok and key not in listed and not line["young"] and head["id_event"] not in book.tickets.get(person, ())
+            person = key = line.person
+            ok = ok and person in book.tickets and bool(line.owned)
+        ok = ok and key not in listed and not line.young and head.id_event not in book.tickets.get(person, ())
         if not ok:
             return "GROUP_REJECTED", 0, 0, []
         listed.add(key)
@@ -113,12 +116,12 @@ def _group(book: Book, head: dict, lines: list[dict], refused: bool) -> tuple[st
     return ("GROUP_REJECTED" if refused or not ok else "REGISTERED"), len(people) if ok else 0, len(people) if ok else 0, people
 
 
-def _apply(book: Book, head: dict, lines: list[dict]) -> dict:
+def _apply(book: Book, head: Line, lines: list[Line], refused: bool) -> dict:
     """Handle one request; returns what happened to it."""
-    out = {"what": "request", "account": head["account"], "request_id": head["request_id"], "id_event": head["id_event"], "need": 0, "take": 0}
-    event, number = head["id_event"], head["request_id"]
-    if head["kind"] == "unregister":
-        person = lines[0]["person"]
+    out = {"what": "request", "account": head.account, "request_id": head.request_id, "id_event": head.id_event, "need": 0, "take": 0}
+    event, number = head.id_event, head.request_id
+    if head.kind == "unregister":
+        person = lines[0].person
         if event not in book.tickets.get(person, ()):
             return out | {"status": "NOT_FOUND"}
         out |= {"freed_event": event, "person": person if isinstance(person, int) else None, "issuer": book.end_ticket(person, event)}
@@ -126,22 +129,22 @@ def _apply(book: Book, head: dict, lines: list[dict]) -> dict:
         if last:
             book.remove(person)
         return out | {"status": CANCELLED[0] if last else CANCELLED[1]}
-    if head["kind"] in ("group", "group_ids"):
-        status, need, take, people = _group(book, head, lines, head["refused"])
+    if head.kind in ("group", "group_ids"):
+        status, need, take, people = _group(book, head, lines, refused)
     else:
-        status, need, take, person = _single(book, head, lines[0], head["refused"])
+        status, need, take, person = _single(book, head, lines[0], refused)
         people = [person]
     if status in REGISTERED:
         for line, person in zip(lines, people):
             if person is None:
-                person = (number, line["pos"])
-                book.add(person, line["who"])
-                book.added[person] = line["who"]
+                person = (number, line.pos)
+                book.add(person, line.who)
+                book.added[person] = line.who
             book.tickets[person][event] = number
-            book.issued.append((person, event, number, line["pos"]))
-            if head["kind"] == "swap" and head["old_event"] in book.tickets[person]:
-                book.end_ticket(person, head["old_event"])
-                out["freed_event"] = head["old_event"]
+            book.issued.append((person, event, number, line.pos))
+            if head.kind == "swap" and head.old_event in book.tickets[person]:
+                book.end_ticket(person, head.old_event)
+                out["freed_event"] = head.old_event
     return out | {"status": status, "need": need, "take": take}
 
 
@@ -162,46 +165,53 @@ def _changes(book: Book, account: int, stored: set) -> Iterator[dict]:
         yield {"what": "removed", "person": person}
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[Line]:
+    return map(Line._make, zip(*(column.to_pandas(integer_object_nulls=True).tolist() for column in batch.columns)))
+
+
+def _events(happened: list[dict]) -> pa.RecordBatch:
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    return pa.RecordBatch.from_arrays([pa.array([e.get(c) for e in happened], kinds[t]) for c, t in EVENTS.items()], names=list(EVENTS))
+
+
 def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bool) -> DataFrame:
     """What happens when every account takes its requests in order, with some refused for lack of seats."""
-    schema = pa.schema([(c, {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}[t]) for c, t in EVENTS.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book, account, stored, request, out = Book(), None, set(), [], []
+        book, account, stored, request, out, full = Book(), None, set(), [], [], None
 
         def finish_request() -> None:
             if request:
-                out.append(_apply(book, request[0], request[1:]))
+                out.append(_apply(book, request[0], request[1:], request[0].request_id == full))
                 request.clear()
 
         for batch in batches:
-            for line in batch.to_pylist():
-                if line["account"] != account or line["pos"] < 0:
+            for line in _rows(batch):
+                if line.account != account or line.pos < 0:
                     finish_request()
-                if line["account"] != account:
+                if line.account != account:
                     if with_changes:
                         out.extend(_changes(book, account, stored))
-                    book, account, stored = Book(), line["account"], set()
-                if line["request_id"] == PEOPLE:
-                    book.add(line["person"], line["who"])
-                    stored.add(line["person"])
-                elif line["request_id"] == TICKETS:
-                    book.tickets[line["person"]][line["id_event"]] = None
+                    book, account, stored = Book(), line.account, set()
+                if line.request_id == PEOPLE:
+                    book.add(line.person, line.who)
+                    stored.add(line.person)
+                elif line.request_id == TICKETS:
+                    book.tickets[line.person][line.id_event] = None
+                elif line.pos == REFUSED:
+                    full = line.request_id
                 else:
                     request.append(line)
             if len(out) > 10_000:
-                yield pa.RecordBatch.from_pylist(out, schema)
-                out = []
+                yield _events(out)
+                out.clear()
         finish_request()
         if with_changes:
             out.extend(_changes(book, account, stored))
-        yield pa.RecordBatch.from_pylist(out, schema)
+        yield _events(out)
 
-    if refused is None:
-        lines = lines.withColumn("refused", F.lit(False))
-    else:
-        marked = refused.select("request_id", F.lit(True).alias("refused"))
-        lines = lines.join(marked, "request_id", "left").withColumn("refused", F.coalesce("refused", F.lit(False)))
+    if refused is not None:
+        lines = lines.unionByName(refused.select("account", "request_id", F.lit(REFUSED).cast("bigint").alias("pos")), allowMissingColumns=True)
     # A fixed number of tasks: adaptive execution would join them by size, but it is the work that counts.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = lines.repartition(tasks, "account").sortWithinPartitions("account", "request_id", "pos", "person", "id_event")
@@ -264,10 +274,11 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
     books = state.participant.withColumnRenamed("id_user", "account").join(accounts, "account", "left_semi").select(
         "account", F.col("id_participant").alias("person"), "name", "surname", F.col("birth_date").alias("birth"),
         F.lit(PEOPLE).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("person").alias("kind"))
-    # The same person in requests and address books gets the same number.
+    # The same person in requests and address books gets the same number. Dealt by account, rows are
+    # compared as text only with others of their account and birth date.
     everyone = named.select("account", "name", "surname", "birth", "request_id", "pos", "kind", "id_event", "young", "new_fault").unionByName(
-        books, allowMissingColumns=True)
-    same = Window.partitionBy("account", ci("name"), ci("surname"), "birth")
+        books, allowMissingColumns=True).repartition("account")
+    same = Window.partitionBy("account", "birth", ci("name"), ci("surname"))
     complete = F.col("name").isNotNull() & F.col("surname").isNotNull() & F.col("birth").isNotNull()
     everyone = everyone.withColumn("who", F.when(complete, F.min(F.xxhash64("name", "surname", "birth")).over(same)))
     tickets = state.tickets.join(books.select("account", F.col("person").alias("id_participant")), "id_participant").select(
@@ -281,31 +292,33 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
 
 def _actions(happened: DataFrame) -> DataFrame:
     """What requests want from showings, and the seats they give back."""
-    wants = happened.where("what = 'request' and need > 0").select("id_event", "request_id", "need", "take", F.lit(0).cast("bigint").alias("give"))
     zero = F.lit(0).cast("bigint")
-    return wants.union(happened.where("freed_event is not null").select("freed_event", "request_id", zero, zero, F.lit(1).cast("bigint")))
+    wants = happened.where("what = 'request' and (need > 0 or freed_event is not null)").select("account", "request_id", F.explode(F.array(
+        F.struct("id_event", "need", "take", zero.alias("give")),
+        F.struct(F.col("freed_event").alias("id_event"), zero.alias("need"), zero.alias("take"), F.lit(1).cast("bigint").alias("give")))).alias("action"))
+    return wants.select("account", "request_id", "action.*").where("id_event is not null and need + give > 0")
 
 
 def apply_requests(state: State, requests: DataFrame, as_of, known_people: int) -> DataFrame:
     """What happened to every request, ticket and person (``EVENTS``); see ``new_state``."""
     lines = request_lines(state, requests, as_of, known_people)
     free = free_seats(state)
-    asked = lines.where("request_id >= 0 and pos >= 0 and kind != 'unregister'").groupBy("request_id").count()
-    asked = lines.where("pos = -1").select("request_id", "id_event", "account").join(asked, "request_id")
-    tight = asked.groupBy("id_event").agg(F.sum("count").alias("wanted")).join(free, "id_event").where("wanted > free").select("id_event", "free")
-    tight = materialize(tight)
+    wanted = lines.where("request_id >= 0 and pos >= 0 and kind != 'unregister'").groupBy("id_event").agg(F.count("*").alias("wanted"))
+    tight = materialize(wanted.join(free, "id_event").where("wanted > free").select("id_event", "free"))
     touching = lines.where("pos = -1").select("account", F.explode(F.array("id_event", "old_event")).alias("id_event"))
-    open_lines = materialize(lines.join(touching.join(tight, "id_event", "left_semi").select("account").distinct(), "account", "left_semi"))
+    accounts = touching.join(tight, "id_event", "left_semi").select("account").distinct()
 
-    refused, last = None, None
+    first = _take_requests(lines.join(accounts, "account", "left_semi"), None, with_changes=False)
+    actions = materialize(_actions(first))
+    request, refused = ["account", "request_id"], None
     while True:
-        happened = materialize(_take_requests(open_lines, refused, with_changes=False))
-        decided = decide_seats(_actions(happened), tight)
-        refused = materialize(decided.where("refused").select("request_id"))
-        now = refused.agg(F.count("*"), F.bit_xor(F.xxhash64("request_id"))).first()
-        if now == last or (last is None and not now[0]):
+        last, refused = refused, materialize(decide_seats(actions, tight).where("refused").select(*request))
+        changed = refused if last is None else refused.unionByName(last).groupBy(*request).count().where("count = 1")
+        changed = materialize(changed.select("account").distinct())
+        if changed.isEmpty():
             break
-        last = now
+        again = _take_requests(lines.join(changed, "account", "left_semi"), refused.join(changed, "account", "left_semi"), with_changes=False)
+        actions = materialize(actions.join(changed, "account", "left_anti").unionByName(_actions(again)))
     return materialize(_take_requests(lines, refused, with_changes=True))
 
 

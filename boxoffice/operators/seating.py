@@ -12,10 +12,14 @@ blocks are then decided on their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from boxoffice.operators import ordering
 from boxoffice.session import materialize
@@ -58,25 +62,31 @@ def _starts(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id_event": blocks["id_event"], "block": blocks["block"], "start": starts})
 
 
-def _decide(actions: pd.DataFrame) -> pd.DataFrame:
-    actions = actions.sort_values("place")
-    free, refused, left = int(actions["start"].iloc[0]), [], []
-    for need, take, give in zip(actions["need"], actions["take"], actions["give"]):
-        refused.append(0 < need and free < need)
-        free += give - (0 if refused[-1] else take)
-        left.append(free)
-    return pd.DataFrame({"id_event": actions["id_event"], "request_id": actions["request_id"], "give": actions["give"],
-                         "refused": refused, "seats_left": left})
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide sorted blocks of actions; from one action to the next, only the free seats are kept."""
+    free = 0
+    for batch in batches:
+        *given, begins, start = batch.columns
+        refused, left = [], []
+        for first, seats, need, take, give in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in (
+                begins, start, batch["need"], batch["take"], batch["give"]))):
+            if first:
+                free = seats
+            refused.append(0 < need and free < need)
+            free += give - (0 if refused[-1] else take)
+            left.append(free)
+        yield pa.RecordBatch.from_arrays([*given, pa.array(refused, pa.bool_()), pa.array(left, pa.int64())],
+                                         names=[*batch.schema.names[:-2], "refused", "seats_left"])
 
 
 def decide_seats(actions: DataFrame, free_seats: DataFrame) -> DataFrame:
-    """``refused`` and ``seats_left`` for every action, in order of ``request_id`` and ``give`` per showing.
+    """Add ``refused`` and ``seats_left`` to every action, in order of ``request_id`` and ``give`` per showing.
 
     ``actions`` has ``id_event``, ``request_id``, ``need``, ``take`` (at most ``need``) and ``give``;
     ``free_seats`` has ``id_event`` and ``free`` (negative where oversold). Actions of showings
     without a row there are left out. An action that needs no seat is never refused.
     """
-    known = actions.select("id_event", "request_id", "need", "take", "give").join(free_seats.select("id_event", "free"), "id_event")
+    known = actions.join(free_seats.select("id_event", "free"), "id_event")
     placed = ordering.number_rows(known, ["id_event"], ["request_id", "give"], "place", "places")
     placed = materialize(placed.withColumn("block", F.floor((F.col("place") - 1) / BLOCK)))
     long = placed.where(F.col("places") > BLOCK)
@@ -84,6 +94,8 @@ def decide_seats(actions: DataFrame, free_seats: DataFrame) -> DataFrame:
     tables = long.join(most, "id_event").groupBy("id_event", "block").applyInPandas(
         _table, "id_event long, block long, free long, low long, behind array<long>, change long")
     starts = tables.groupBy("id_event").applyInPandas(_starts, "id_event long, block long, start long")
-    begun = placed.join(starts, ["id_event", "block"], "left").withColumn("start", F.coalesce("start", "free"))
-    return begun.groupBy("id_event", "block").applyInPandas(
-        _decide, "id_event long, request_id long, give long, refused boolean, seats_left long")
+    begun = (placed.join(starts, ["id_event", "block"], "left")
+             .repartition("id_event", "block").sortWithinPartitions("id_event", "place")
+             .select(*actions.columns, (F.col("place") == F.col("block") * BLOCK + 1).alias("begins"), F.coalesce("start", "free").alias("start")))
+    decided = StructType([*placed.select(*actions.columns).schema.fields, StructField("refused", BooleanType()), StructField("seats_left", LongType())])
+    return begun.mapInArrow(_decide, decided)

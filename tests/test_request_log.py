@@ -75,6 +75,13 @@ def test_seats_of_a_long_log_are_decided_in_blocks(spark, monkeypatch):
     assert {(r.id_event, r.request_id): (r.refused, r.seats_left) for r in got.collect()} == want
 
 
+def test_decided_seats_keep_the_columns_of_their_actions(spark):
+    rows = [(7, 1, 10, 2, 2, 0), (8, 1, 11, 1, 1, 0), (9, 1, 12, 0, 0, 1), (9, 1, 13, 1, 1, 0), (8, 2, 10, 1, 1, 0)]
+    actions = spark.createDataFrame(rows, "account long, id_event long, request_id long, need long, take long, give long")
+    got = seating.decide_seats(actions, spark.createDataFrame([(1, 2), (2, 1)], "id_event long, free long"))
+    assert {(r.account, r.id_event, r.request_id) for r in got.where("refused").collect()} == {(8, 1, 11)}
+
+
 def test_chained_swaps_leave_one_ticket_and_matching_totals(spark, tmp_path):
     """Swaps made up for the test: to a second and third date, there and back, and to the date it leaves."""
     folder = str(tmp_path / "state")
