@@ -19,7 +19,9 @@ Seats left after each decision come from a skew-safe running sum.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +33,23 @@ FOLD_GROUPS = 50_000  # groups of one showing that a task takes in at once
 FOLD_SCHEMA = "request_id bigint, accepted boolean"
 
 
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Serial admission of one showing's groups; ``free`` is NULL when seats never bind."""
-    pdf = pdf.sort_values("request_id")
-    free = pdf["free"].iloc[0]
-    seated: set = set()
-    out = []
-    for rid, size, members in zip(pdf["request_id"], pdf["size"], pdf["members"]):
-        ms = set(members) if members is not None else set()
-        ok = size == 0 or ((free is None or pd.isna(free) or size <= free) and not (ms & seated))
-        if ok:
-            seated |= ms
-            if free is not None and not pd.isna(free):
-                free -= size
-        out.append((rid, bool(ok)))
-    return pd.DataFrame(out, columns=["request_id", "accepted"])
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Serial admission of groups that come showing by showing, in request order; ``free`` is NULL when seats never bind."""
+    showing, free, seated = None, None, set()
+    for batch in batches:
+        accepted = []
+        columns = (batch[c].to_pandas(integer_object_nulls=True).tolist() for c in ("id_event", "size", "members", "free"))
+        for event, size, members, bound in zip(*columns):
+            if event != showing:
+                showing, free, seated = event, bound, set()
+            people = set() if members is None else set(members.tolist())
+            fits = free is None or (size is not None and size <= free)
+            accepted.append(size == 0 or (fits and not people & seated))
+            if accepted[-1]:
+                seated |= people
+                if free is not None:
+                    free -= size
+        yield pa.RecordBatch.from_arrays([batch["request_id"], pa.array(accepted, pa.bool_())], names=["request_id", "accepted"])
 
 
 def _seat_in_rounds(groups: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame, fold_groups: int = FO
         to_fold = to_fold.join(popular, "id_event", "left_anti")
     bound = F.when(F.col("_roomy"), F.lit(None)).otherwise(F.col("free")).cast("bigint")
     folded = (to_fold.select("request_id", "id_event", "size", "members", bound.alias("free"))
-              .groupBy("id_event").applyInPandas(_fold, FOLD_SCHEMA))
+              .repartition("id_event").sortWithinPartitions("id_event", "request_id").mapInArrow(_fold, FOLD_SCHEMA))
     decided = decided.unionByName(folded)
 
     taken = materialize(g.select("request_id", "id_event", "size", "free")

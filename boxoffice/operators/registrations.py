@@ -230,12 +230,12 @@ def register_group_json(state: State, requests: DataFrame, as_of, booking_high_w
                               .select("request_id", "id_event", "id_user", "min_age", "payload"))
               .drop("payload"))
     listed = P.resolve_participants(
-        state.participant,
+        state.participant.join(requests.select("id_user"), "id_user", "left_semi"),
         listed.withColumnRenamed("p_name", "name").withColumnRenamed("p_surname", "surname"),
         "p_dob")
     held = state.tickets.select(F.col("id_participant").alias("match_id"), "id_event",
                                 F.lit(True).alias("_held"))
-    listed = listed.join(held, ["match_id", "id_event"], "left")
+    listed = materialize(listed.join(held, ["match_id", "id_event"], "left"))
     future, invalid = bad_person("p_dob", "name", "surname", "p_email", as_of)
     bad = ((F.col("matches") >= 2) | (F.col("is_new") & (future | invalid))
            | F.coalesce(F.col("_held"), F.lit(False))
