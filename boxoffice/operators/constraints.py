@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import ci, is_time_of_day, row_key
+from boxoffice.session import deal
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import State
 
 AUDIT_COLUMNS = ["table_name", "row_key", "rule", "detail"]
+LARGE_TABLES = ("user_account", "participant", "booking", "registration")  # their keys are dealt over all tasks
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -91,6 +93,7 @@ def _clashes(df: DataFrame, table: S.Table, detail: str, cols: tuple[str, ...])
     keyed = (df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
              .select(*_key_columns(cols), row_key(*table.primary_key).alias("row_key")))
     knames = [f"_k{i}" for i in range(len(cols))]
+    keyed = deal(keyed, *knames) if table.name in LARGE_TABLES else keyed
     shared = keyed.groupBy(*knames).count().filter(F.col("count") >= 2).drop("count")
     return (keyed.join(shared, knames, "left_semi")
             .select(F.lit(table.name).alias("table_name"), "row_key",
@@ -100,7 +103,9 @@ def _clashes(df: DataFrame, table: S.Table, detail: str, cols: tuple[str, ...])
 
 def _repeated(df: DataFrame, table: S.Table) -> DataFrame:
     """Primary keys that several rows have. NULL key parts never clash."""
-    return (df.dropna(subset=list(table.primary_key)).groupBy(*table.primary_key).count().where("count > 1")
+    keys = df.select(*table.primary_key).dropna()
+    keys = deal(keys, *table.primary_key) if table.name in LARGE_TABLES else keys
+    return (keys.groupBy(*table.primary_key).count().where("count > 1")
             .select(F.lit(table.name).alias("table_name"), row_key(*table.primary_key).alias("row_key"),
                     F.lit("UNIQUE").alias("rule"), F.lit("primary").alias("detail")))
 
@@ -127,8 +132,9 @@ def check_foreign_keys(state: State) -> DataFrame:
     frames = []
     for child, col, parent, pcol in S.FOREIGN_KEYS:
         parents = state.table(parent).select(F.col(pcol).alias(col))
+        children = state.table(child).select(*{col: 0, **dict.fromkeys(S.BY_NAME[child].primary_key)}).filter(F.col(col).isNotNull())
         frames.append(
-            state.table(child).filter(F.col(col).isNotNull())
+            (deal(children, col) if child in LARGE_TABLES else children)
             .join(parents, col, "left_anti")
             .select(F.lit(child).alias("table_name"),
                     row_key(*S.BY_NAME[child].primary_key).alias("row_key"),

@@ -12,6 +12,7 @@ from boxoffice.operators import constraints as C
 from boxoffice.operators import reports as R
 from boxoffice.plans import DEFAULT_AS_OF
 from boxoffice.plans.outputs import Run
+from boxoffice.session import deal
 from boxoffice.sources.tables import State, load_state
 
 
@@ -42,6 +43,8 @@ def _violations(df: DataFrame, table: str, key: list[str], rule: str) -> DataFra
 
 def business_rule_violations(state: State, as_of) -> DataFrame:
     """Rows breaking the rules the store enforces with triggers, in audit form."""
+    unborn = state.participant.filter(F.col("birth_date") > F.lit(as_of))
+    state = state.with_tables(registration=deal(state.registration, "id_participant"), booking=deal(state.booking, "id_booking"))
     showing = state.showing
     venue_caps = state.venue.select("id_location", "capacity")
     exceeds = (showing.join(venue_caps, "id_location")
@@ -54,7 +57,6 @@ def business_rule_violations(state: State, as_of) -> DataFrame:
     late = (state.contracts.select("id_sponsor", "id_event", "contract_end_date")
             .join(showing.select("id_event", "event_date"), "id_event")
             .filter(F.col("contract_end_date") < F.col("event_date")))
-    unborn = state.participant.filter(F.col("birth_date") > F.lit(as_of))
     mismatch = R.reconcile_booking_totals(state)
     return reduce(DataFrame.unionByName, [
         _violations(exceeds, "showing", ["id_event"], "EXCEEDS_VENUE"),
