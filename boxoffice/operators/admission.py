@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators import ordering
 from boxoffice.operators.seating import decide_seats
-from boxoffice.session import materialize
+from boxoffice.session import materialize, together
 
 FOLD_GROUPS = 50_000  # groups of one showing that a task takes in at once
 FOLD_SCHEMA = "request_id bigint, accepted boolean"
@@ -112,8 +112,8 @@ def admit_groups(groups: DataFrame, free_seats: DataFrame, fold_groups: int = FO
         decided = direct.unionByName(_seat_in_rounds(to_fold.join(popular, "id_event", "left_semi")))
         to_fold = to_fold.join(popular, "id_event", "left_anti")
     bound = F.when(F.col("_roomy"), F.lit(None)).otherwise(F.col("free")).cast("bigint")
-    folded = (to_fold.select("request_id", "id_event", "size", "members", bound.alias("free"))
-              .repartition("id_event").sortWithinPartitions("id_event", "request_id").mapInArrow(_fold, FOLD_SCHEMA))
+    folded = (together(to_fold.select("request_id", "id_event", "size", "members", bound.alias("free")), "id_event")
+              .sortWithinPartitions("id_event", "request_id").mapInArrow(_fold, FOLD_SCHEMA))
     decided = decided.unionByName(folded)
 
     taken = materialize(g.select("request_id", "id_event", "size", "free")

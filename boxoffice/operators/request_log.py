@@ -32,7 +32,7 @@ from boxoffice.functions.columns import as_date, ci, strict_date
 from boxoffice.operators import ordering
 from boxoffice.operators.registrations import bad_person, free_seats
 from boxoffice.operators.seating import decide_seats
-from boxoffice.session import materialize
+from boxoffice.session import materialize, together
 from boxoffice.sources.tables import State
 
 REGISTERED = ("REGISTERED", "REGISTERED_NEW", "REGISTERED_EXISTING", "SWAPPED")
@@ -212,9 +212,7 @@ def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bo
 
     if refused is not None:
         lines = lines.unionByName(refused.select("account", "request_id", F.lit(REFUSED).cast("bigint").alias("pos")), allowMissingColumns=True)
-    # A fixed number of tasks: adaptive execution would join them by size, but it is the work that counts.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartition(tasks, "account").sortWithinPartitions("account", "request_id", "pos", "person", "id_event")
+    ordered = together(lines, "account").sortWithinPartitions("account", "request_id", "pos", "person", "id_event")
     return ordered.mapInArrow(run, ", ".join(f"{c} {t}" for c, t in EVENTS.items()))
 
 
@@ -270,18 +268,24 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
               .withColumn("young", F.coalesce(F.col("birth_date") > F.col("latest_birth"), F.lit(False)))
               .withColumn("person", F.when(F.col("owner").isNotNull(), F.col("person"))))
 
-    accounts = heads.select("account").distinct()
-    books = state.participant.withColumnRenamed("id_user", "account").join(accounts, "account", "left_semi").select(
+    named = materialize(named.select("account", "name", "surname", "birth", "request_id", "pos", "kind", "id_event", "young", "new_fault"))
+    listed = materialize(listed)
+    # Of an address book, only people matter whom a request may mean: by their id, or by a name with their birth date.
+    # Stored people without an id stay too, since requests for unknown people have none either.
+    by_id = listed.select(F.col("person").alias("id_participant")).distinct().withColumn("_by_id", F.lit(True))
+    by_name = named.select("account", F.col("birth").alias("birth_date")).distinct().withColumn("_by_name", F.lit(True))
+    books = (state.participant.withColumnRenamed("id_user", "account").join(by_id, "id_participant", "left")
+             .join(by_name, ["account", "birth_date"], "left").where("_by_id or _by_name or id_participant is null"))
+    books = materialize(books.select(
         "account", F.col("id_participant").alias("person"), "name", "surname", F.col("birth_date").alias("birth"),
-        F.lit(PEOPLE).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("person").alias("kind"))
+        F.lit(PEOPLE).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("person").alias("kind")))
     # The same person in requests and address books gets the same number. Dealt by account, rows are
     # compared as text only with others of their account and birth date.
-    everyone = named.select("account", "name", "surname", "birth", "request_id", "pos", "kind", "id_event", "young", "new_fault").unionByName(
-        books, allowMissingColumns=True).repartition("account")
+    everyone = named.unionByName(books, allowMissingColumns=True).repartition("account")
     same = Window.partitionBy("account", "birth", ci("name"), ci("surname"))
     complete = F.col("name").isNotNull() & F.col("surname").isNotNull() & F.col("birth").isNotNull()
     everyone = everyone.withColumn("who", F.when(complete, F.min(F.xxhash64("name", "surname", "birth")).over(same)))
-    tickets = state.tickets.join(books.select("account", F.col("person").alias("id_participant")), "id_participant").select(
+    tickets = state.registration.join(books.select("account", F.col("person").alias("id_participant")), "id_participant").select(
         "account", F.lit(TICKETS).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("ticket").alias("kind"),
         "id_event", F.col("id_participant").alias("person"))
 

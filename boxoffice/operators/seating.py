@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from boxoffice.operators import ordering
-from boxoffice.session import materialize
+from boxoffice.session import materialize, together
 
 BLOCK = 2048  # actions decided in one piece
 
@@ -94,8 +94,7 @@ def decide_seats(actions: DataFrame, free_seats: DataFrame) -> DataFrame:
     tables = long.join(most, "id_event").groupBy("id_event", "block").applyInPandas(
         _table, "id_event long, block long, free long, low long, behind array<long>, change long")
     starts = tables.groupBy("id_event").applyInPandas(_starts, "id_event long, block long, start long")
-    begun = (placed.join(starts, ["id_event", "block"], "left")
-             .repartition("id_event", "block").sortWithinPartitions("id_event", "place")
+    begun = (together(placed.join(starts, ["id_event", "block"], "left"), "id_event", "block").sortWithinPartitions("id_event", "place")
              .select(*actions.columns, (F.col("place") == F.col("block") * BLOCK + 1).alias("begins"), F.coalesce("start", "free").alias("start")))
     decided = StructType([*placed.select(*actions.columns).schema.fields, StructField("refused", BooleanType()), StructField("seats_left", LongType())])
     return begun.mapInArrow(_decide, decided)

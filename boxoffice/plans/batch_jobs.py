@@ -17,6 +17,7 @@ from boxoffice.operators import registrations as X
 from boxoffice.operators.request_log import apply_requests, new_state
 from boxoffice.plans import DEFAULT_AS_OF
 from boxoffice.plans.outputs import Run
+from boxoffice.session import materialize
 from boxoffice.sources.tables import State, load_state, requests_of
 
 
@@ -182,7 +183,7 @@ def swap_event_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     A swap issues a new booking and ticket and drops the old ticket, if there is one.
     """
     state = load_state(spark, folder)
-    requests = requests_of(spark, folder, "ticket_requests", "swap")
+    requests = materialize(requests_of(spark, folder, "ticket_requests", "swap"))
     run = Run(spark, "swap_event_date")
     last_person = high_water(state.participant, "id_participant")
     happened = run.write("happened", apply_requests(state, requests, as_of, last_person))

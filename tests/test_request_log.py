@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from boxoffice.operators import seating
+from boxoffice.operators import request_log, seating
 from boxoffice.plans import log_jobs, stream_jobs
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import load_state, table_path
@@ -38,6 +39,25 @@ def test_mixed_kinds_match_the_serial_model(spark, tmp_path, scale):
     assert len(check(spark, data_dir(scale), out, outcomes)) >= 10
 
 
+def test_an_account_is_handled_in_one_task_when_a_join_turns_into_a_broadcast(spark):
+    """A join that is planned as sort-merge and found small while running leaves rows where they were read."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    # The requests are in the first four partitions, the people they name in the others.
+    given = {"account": F.col("id") % 20, "request_id": F.col("id") % 200, "pos": F.when(F.col("id") < 200, -1).otherwise(0),
+             "kind": F.lit("unregister"), "id_event": F.lit(1), "person": F.lit(1)}
+    lines = spark.range(0, 400, 1, 8).select(*[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in request_log.LINE.items()])
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        some = lines.join(spark.range(20).select(F.col("id").alias("account")), "account", "left_semi")
+        happened = request_log._take_requests(some, None, with_changes=False).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sorted((r.request_id, r.status) for r in happened) == [(n, "NOT_FOUND") for n in range(200)]
+
+
 def test_a_stopped_run_goes_on_after_its_last_batch(spark, tmp_path, monkeypatch):
     folder, out, steps = data_dir("sf0.001"), str(tmp_path), []
     apply = log_jobs.apply_requests
