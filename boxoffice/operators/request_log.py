@@ -11,8 +11,8 @@ through the seats of one showing. Both are followed in turns:
 
 A list that equals the one before it is final. As no request depends on a later one, every turn
 settles at least the earliest request that was still wrong, so this ends with the outcome of
-handling the requests one at a time. Only accounts with requests for showings that could run out
-of seats take part in the turns, and after the first turn only those whose refused requests changed.
+handling the requests one at a time. After the first turn only accounts whose refused requests
+changed take theirs again; for the others, what happened in their last turn stands.
 
 Requests name people by ids that were known when the log began; a higher id is unknown.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions import payloads
@@ -33,10 +33,12 @@ from boxoffice.operators import ordering
 from boxoffice.operators.registrations import bad_person, free_seats
 from boxoffice.operators.seating import decide_seats
 from boxoffice.session import materialize, together
+from boxoffice.sources.loading import union_all
 from boxoffice.sources.tables import State
 
 REGISTERED = ("REGISTERED", "REGISTERED_NEW", "REGISTERED_EXISTING", "SWAPPED")
 CANCELLED = ("PARTICIPANT_REMOVED", "PARTICIPANT_KEPT")
+BY_PERSON = ("existing", "swap", "unregister")  # kinds that name one person by id
 
 # One line per person, per stored ticket, per request (``pos`` -1) and per person it names.
 LINE = {"account": "bigint", "request_id": "bigint", "pos": "bigint", "kind": "string", "id_event": "bigint", "old_event": "bigint",
@@ -155,14 +157,15 @@ def _changes(book: Book, account: int, stored: set) -> Iterator[dict]:
 
     ended = {(p, e, issuer) for p, e, issuer in book.gone}
     for person, event, number, pos in book.issued:
-        yield {"what": "issued", "request_id": number, "pos": pos, "id_event": event, "ended": (person, event, number) in ended} | named(person)
+        yield {"what": "issued", "account": account, "request_id": number, "pos": pos, "id_event": event,
+               "ended": (person, event, number) in ended} | named(person)
     for person, event, issuer in book.gone:
         if issuer is None:
-            yield {"what": "ended", "id_event": event} | named(person)
+            yield {"what": "ended", "account": account, "id_event": event} | named(person)
     for person in book.added:
         yield {"what": "added", "account": account, "ended": person not in book.tickets} | named(person)
     for person in stored - set(book.tickets):
-        yield {"what": "removed", "person": person}
+        yield {"what": "removed", "account": account, "person": person}
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[Line]:
@@ -174,7 +177,7 @@ def _events(happened: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([e.get(c) for e in happened], kinds[t]) for c, t in EVENTS.items()], names=list(EVENTS))
 
 
-def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bool) -> DataFrame:
+def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bool = True) -> DataFrame:
     """What happens when every account takes its requests in order, with some refused for lack of seats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,30 +219,48 @@ def _take_requests(lines: DataFrame, refused: DataFrame | None, with_changes: bo
     return ordered.mapInArrow(run, ", ".join(f"{c} {t}" for c, t in EVENTS.items()))
 
 
-def _heads(state: State, requests: DataFrame) -> DataFrame:
+def _event() -> Column:
+    """The showing that a request wants or gives up a ticket for."""
+    return F.when(F.col("kind") == "swap", F.col("new_id_event")).otherwise(F.col("id_event"))
+
+
+def _account() -> Column:
+    """The account whose address book a request is about; one that nobody owns has a number of its own."""
+    return F.coalesce(F.when(F.col("kind").isin(*BY_PERSON), F.col("owner")).otherwise(F.col("id_user")), -F.col("request_id"))
+
+
+def _heads(state: State, requests: DataFrame, owners: DataFrame) -> DataFrame:
     """One line per request with the tests that do not depend on other requests."""
     shows = state.showing.select("id_event", "title", "ticket_price", F.lit(True).alias("known_event"))
     old = shows.select(F.col("id_event").alias("old_id_event"), F.col("title").alias("_title"), F.col("ticket_price").alias("_price"))
     users = state.user_account.select("id_user", F.lit(True).alias("_user")).distinct()
     swap, group = F.col("kind") == "swap", F.col("kind").isin("group", "group_ids")
-    rows = (requests.withColumn("id_event", F.when(swap, F.col("new_id_event")).otherwise(F.col("id_event")))
-            .join(shows, "id_event", "left").join(old, "old_id_event", "left").join(users, "id_user", "left"))
     ids = payloads.id_array("payload")
     shape = F.col("payload").isNull() | F.when(F.col("kind") == "group", payloads.is_json_array("payload")).otherwise(
         ids.isNotNull() & payloads.all_integers(ids))
+    # Payloads are long, so they are judged before the joins. Ids that only some kinds have are looked up
+    # for these alone, since all requests without one would meet in one task.
+    judged = requests.select("request_id", "kind", _event().alias("id_event"), "id_user", "id_participant", "old_id_event",
+                             F.when(group, F.coalesce(shape, F.lit(False))).alias("_shape"))
+    rows = judged.drop("_shape")
+    by_person = (rows.where(swap).join(old, "old_id_event", "left")
+                 .unionByName(rows.where("kind = 'existing'").join(users, "id_user", "left"), allowMissingColumns=True)
+                 .unionByName(rows.where("kind = 'unregister'"), allowMissingColumns=True).join(owners, "id_participant", "left"))
+    others = judged.where(~F.coalesce(F.col("kind").isin(*BY_PERSON), F.lit(False))).join(users, "id_user", "left")
+    rows = by_person.unionByName(others, allowMissingColumns=True).join(shows, "id_event", "left")
     fault = (F.when(swap & (ci("_title") != ci("title")), "TITLE_DIFFERS").when(swap & (F.col("_price") != F.col("ticket_price")), "PRICE_DIFFERS")
-             .when(group & (F.col("_user").isNull() | F.col("known_event").isNull() | ~F.coalesce(shape, F.lit(False))), "GROUP_REJECTED")
+             .when(group & (F.col("_user").isNull() | F.col("known_event").isNull() | ~F.col("_shape")), "GROUP_REJECTED")
              .when(F.col("kind").isin("new", "existing") & F.col("_user").isNull(), "UNKNOWN_USER"))
-    return rows.select("request_id", F.lit(-1).cast("bigint").alias("pos"), "kind", "id_event", "id_user", "id_participant",
+    return rows.select(_account().alias("account"), "request_id", F.lit(-1).cast("bigint").alias("pos"), "kind", "id_event",
                        F.col("old_id_event").alias("old_event"), F.coalesce("known_event", F.lit(False)).alias("known_event"), fault.alias("fault"))
 
 
-def named_people(requests: DataFrame) -> DataFrame:
-    """Everyone whom requests give by name: request_id, pos, name, surname, birth and email."""
-    listed = payloads.people(requests.where("kind = 'group'").select("request_id", "payload"))
-    single = requests.where("kind = 'new'").select("request_id", F.lit(0).cast("bigint").alias("pos"), "name", "surname",
+def named_people(requests: DataFrame, *columns: str) -> DataFrame:
+    """Everyone whom requests give by name: request_id, pos, name, surname, birth, email and the given columns of the request."""
+    listed = payloads.people(requests.where("kind = 'group'").select("request_id", *columns, "payload"))
+    single = requests.where("kind = 'new'").select("request_id", *columns, F.lit(0).cast("bigint").alias("pos"), "name", "surname",
                                                    strict_date("birth_date").alias("birth"), F.col("contact_email").alias("email"))
-    return listed.select("request_id", "pos", F.col("p_name").alias("name"), F.col("p_surname").alias("surname"),
+    return listed.select("request_id", *columns, "pos", F.col("p_name").alias("name"), F.col("p_surname").alias("surname"),
                          F.col("p_dob").alias("birth"), F.col("p_email").alias("email")).unionByName(single)
 
 
@@ -247,23 +268,20 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
     """Everything an account needs to take its requests: its people, their tickets, the requests and whom they name."""
     latest_birth = state.showing.select("id_event", F.add_months(as_date(as_of), (-12 * F.col("min_age")).cast("int")).alias("latest_birth"))
     owners = state.participant.select("id_participant", F.col("id_user").alias("owner"), "birth_date").where(F.col("id_participant") <= known_people)
-    heads = _heads(state, requests).join(owners.select("id_participant", "owner"), "id_participant", "left")
-    by_person = F.col("kind").isin("existing", "swap", "unregister")
-    account = F.coalesce(F.when(by_person, F.col("owner")).otherwise(F.col("id_user")), -F.col("request_id"))
-    heads = materialize(heads.withColumn("account", account))
-    asked = heads.select("request_id", "account", "kind", "id_event", "id_user")
-
-    named = named_people(requests)
+    by_person = F.col("kind").isin(*BY_PERSON)
+    named = named_people(requests, "kind", "id_event", "id_user")
     future, invalid = bad_person("birth", "name", "surname", "email", as_of)
-    named = (named.join(asked, "request_id").join(latest_birth, "id_event", "left")
+    named = (named.withColumn("account", F.coalesce("id_user", -F.col("request_id"))).join(latest_birth, "id_event", "left")
              .withColumn("new_fault", F.when(future, "FUTURE_BIRTH_DATE").when(invalid, "INVALID_VALUE"))
              .withColumn("young", F.coalesce(F.col("birth") > F.col("latest_birth"), F.lit(False))))
 
-    listed = payloads.ids(requests.where("kind = 'group_ids'").select("request_id", "payload")).select(
-        "request_id", "pos", F.col("member").alias("person")).unionByName(
-        requests.where(by_person).select("request_id", F.lit(0).cast("bigint").alias("pos"), F.col("id_participant").alias("person")))
-    listed = (listed.join(asked, "request_id").join(latest_birth, "id_event", "left")
+    asked = ["request_id", "kind", "id_user"]
+    listed = payloads.ids(requests.where("kind = 'group_ids'").select(*asked, "id_event", "payload")).select(
+        *asked, "id_event", "pos", F.col("member").alias("person")).unionByName(
+        requests.where(by_person).select(*asked, _event().alias("id_event"), F.lit(0).cast("bigint").alias("pos"), F.col("id_participant").alias("person")))
+    listed = (listed.join(latest_birth, "id_event", "left")
               .join(owners.withColumnRenamed("id_participant", "person"), "person", "left")
+              .withColumn("account", _account())
               .withColumn("owned", (F.col("owner") == F.col("id_user")) | F.col("kind").isin("swap", "unregister"))
               .withColumn("young", F.coalesce(F.col("birth_date") > F.col("latest_birth"), F.lit(False)))
               .withColumn("person", F.when(F.col("owner").isNotNull(), F.col("person"))))
@@ -289,6 +307,7 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
         "account", F.lit(TICKETS).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("ticket").alias("kind"),
         "id_event", F.col("id_participant").alias("person"))
 
+    heads = _heads(state, requests, owners.select("id_participant", "owner"))
     lines = everyone.unionByName(heads, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True).unionByName(
         tickets, allowMissingColumns=True)
     return materialize(lines.select(*[F.col(c).cast(t).alias(c) for c, t in LINE.items()]))
@@ -309,21 +328,27 @@ def apply_requests(state: State, requests: DataFrame, as_of, known_people: int)
     free = free_seats(state)
     wanted = lines.where("request_id >= 0 and pos >= 0 and kind != 'unregister'").groupBy("id_event").agg(F.count("*").alias("wanted"))
     tight = materialize(wanted.join(free, "id_event").where("wanted > free").select("id_event", "free"))
-    touching = lines.where("pos = -1").select("account", F.explode(F.array("id_event", "old_event")).alias("id_event"))
-    accounts = touching.join(tight, "id_event", "left_semi").select("account").distinct()
 
-    first = _take_requests(lines.join(accounts, "account", "left_semi"), None, with_changes=False)
-    actions = materialize(_actions(first))
-    request, refused = ["account", "request_id"], None
+    turns = [materialize(_take_requests(lines, None))]
+    actions = materialize(_actions(turns[0]).join(tight.select("id_event"), "id_event", "left_semi"))
+    request, refused, again = ["account", "request_id"], None, []
     while True:
         last, refused = refused, materialize(decide_seats(actions, tight).where("refused").select(*request))
         changed = refused if last is None else refused.unionByName(last).groupBy(*request).count().where("count = 1")
         changed = materialize(changed.select("account").distinct())
         if changed.isEmpty():
             break
-        again = _take_requests(lines.join(changed, "account", "left_semi"), refused.join(changed, "account", "left_semi"), with_changes=False)
-        actions = materialize(actions.join(changed, "account", "left_anti").unionByName(_actions(again)))
-    return materialize(_take_requests(lines, refused, with_changes=True))
+        again.append(changed.withColumn("turn", F.lit(len(turns))))
+        turns.append(materialize(_take_requests(lines.join(changed, "account", "left_semi"), refused.join(changed, "account", "left_semi"))))
+        actions = materialize(actions.join(changed, "account", "left_anti").unionByName(_actions(turns[-1])))
+    return _last_turns(turns, again) if again else turns[0]
+
+
+def _last_turns(turns: list[DataFrame], again: list[DataFrame]) -> DataFrame:
+    """What happened to each account in its last turn; ``again`` lists the accounts of every turn after the first."""
+    last = union_all(again).groupBy("account").agg(F.max("turn").alias("last"))
+    happened = union_all([rows.withColumn("turn", F.lit(n)) for n, rows in enumerate(turns)])
+    return materialize(happened.join(last, "account", "left").where(F.col("turn") == F.coalesce("last", F.lit(0))).select(*EVENTS))
 
 
 def new_state(state: State, requests: DataFrame, happened: DataFrame, last_booking: int, last_person: int) -> tuple[State, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators import request_log, seating
 from boxoffice.plans import log_jobs, stream_jobs
 from boxoffice.sources import schemas as S
-from boxoffice.sources.tables import load_state, table_path
+from boxoffice.sources.tables import State, load_state, table_path
 from tests import serial_model as M
 from tests.conftest import data_dir
 
@@ -58,6 +58,28 @@ def test_an_account_is_handled_in_one_task_when_a_join_turns_into_a_broadcast(sp
     assert sorted((r.request_id, r.status) for r in happened) == [(n, "NOT_FOUND") for n in range(200)]
 
 
+def test_accounts_take_their_requests_again_only_when_seats_run_out(spark, monkeypatch):
+    """Two people who want tickets, made up for the test: first with seats for both, then with one seat."""
+    turns, take = [], request_log._take_requests
+    monkeypatch.setattr(request_log, "_take_requests", lambda *args, **kw: turns.append(args) or take(*args, **kw))
+
+    def frame(schema, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    for seats, second, expected_turns in ((2, "REGISTERED", 1), (1, "SOLD_OUT", 2)):
+        tables = {
+            "showing": [dict(id_event=1, title="Play", event_date=dt.date(2026, 7, 1), max_seats=seats, ticket_price=Decimal(10), min_age=0)],
+            "user_account": [dict(id_user=u) for u in (1, 2)],
+            "participant": [dict(id_participant=p, id_user=p, birth_date=dt.date(1990, 1, 1)) for p in (1, 2)]}
+        state = State(**{t.name: frame(t.schema, tables.get(t.name, [])) for t in S.STATE_TABLES})
+        requests = frame(S.LOGS["ticket_requests"][0], [dict(request_id=n, kind="existing", id_event=1, id_user=n, id_participant=n) for n in (1, 2)])
+        turns.clear()
+        happened = request_log.apply_requests(state, requests, AS_OF, 2).collect()
+        assert {r.request_id: r.status for r in happened if r.what == "request"} == {1: "REGISTERED", 2: second}
+        assert sorted(r.request_id for r in happened if r.what == "issued") == ([1, 2] if seats == 2 else [1])
+        assert len(turns) == expected_turns
+
+
 def test_a_stopped_run_goes_on_after_its_last_batch(spark, tmp_path, monkeypatch):
     folder, out, steps = data_dir("sf0.001"), str(tmp_path), []
     apply = log_jobs.apply_requests
