@@ -16,7 +16,7 @@ from boxoffice.plans.outputs import Run
 from boxoffice.session import materialize, new_output_dir
 from boxoffice.sources import schemas as S
 from boxoffice.sources.loading import union_all
-from boxoffice.sources.tables import State, load_state, requests_of, table_path
+from boxoffice.sources.tables import State, load_state, read_log, table_path
 
 # Every batch writes the changed tables anew, so batches are few and large.
 BATCH_REQUESTS = 20_000_000
@@ -89,7 +89,8 @@ def apply_request_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out
     a stopped run, work goes on after its last batch; the size of batches does not change any outcome.
     """
     log = CommitLog(spark, out_dir or new_output_dir(spark, "apply_request_log"))
-    stored, requests = load_state(spark, folder), requests_of(spark, folder, "ticket_requests")
+    # Repeated deliveries count for the size of a batch, so that counting needs no shuffle; they are dropped below.
+    stored, requests = load_state(spark, folder), read_log(spark, folder, "ticket_requests")
     while True:
         last = log.last()
         left = requests.where(F.col("request_id") > last["last_request"]) if last else requests
@@ -99,7 +100,7 @@ def apply_request_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out
         if n > batch_requests:
             end = left.agg(F.percentile_approx("request_id", batch_requests / n)).first()[0]
             left = left.where(F.col("request_id") <= end)
-        log.apply(stored, left, as_of)
+        log.apply(stored, left.dropDuplicates(["request_id"]), as_of)
 
 
 def _close(spark: SparkSession, folder: str, as_of, out_dir: str | None) -> tuple[State, State]:
