@@ -132,14 +132,17 @@ def close_period(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir:
 
 def table_changes(table: S.Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of a table that are new, gone or different: ``key``, ``change``, ``changed_columns`` and the new ``row``."""
-    values = sorted(c for c in table.column_names if c not in table.primary_key)
-    old, new = (rows.dropDuplicates(list(table.primary_key)).select(
-        F.struct(*table.primary_key).alias("key"), F.struct(*table.column_names).alias(name)) for rows, name in ((before, "old"), (after, "row")))
-    both = old.join(new, "key", "full")
-    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in values]
-    change = F.when(F.col("old").isNull(), "INSERT").when(F.col("row").isNull(), "DELETE").otherwise("UPDATE")
+    keys, values = table.primary_key, [c for c in table.column_names if c not in table.primary_key]
+    old, new = (rows.select(*keys, F.struct(*values).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    # Few keys repeat within a state, so rows are dealt by key at once: sums made before that would only sort them once more.
+    both = (old.unionByName(new, allowMissingColumns=True).repartition(*keys).groupBy(*keys)
+            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("old", "new")]))
+    row = F.struct(*[(F.col(c) if c in keys else F.col(f"new.{c}")).alias(c) for c in table.column_names])
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(values)]
+    change = F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE").otherwise("UPDATE")
     columns = F.when(change == "UPDATE", F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
-    return (both.select("key", "row", change.alias("change"), columns.alias("changed_columns"))
+    return (both.select(F.struct(*keys).alias("key"), F.when(F.col("new").isNotNull(), row).alias("row"), change.alias("change"),
+                        columns.alias("changed_columns"))
             .where((F.col("change") != "UPDATE") | (F.size("changed_columns") > 0)))
 
 

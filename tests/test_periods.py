@@ -1,6 +1,7 @@
 """Closing periods one after another, the changes they publish, and sales reports."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from boxoffice.plans import log_jobs, report_jobs
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import load_state, requests_of, table_path
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 AS_OF = dt.date(2026, 6, 1)
 
@@ -51,6 +53,22 @@ def test_published_changes_turn_the_stored_state_into_the_new_one(spark, tmp_pat
         assert rows(kept.select(table.column_names)) == rows(new.table(table.name).dropDuplicates(key))
 
 
+def test_changes_of_a_table_need_one_shuffle(spark):
+    table = S.BY_NAME["registration"]
+    ticket = lambda person, event, booking, price: (person, event, booking, dt.datetime(2026, 5, 1), price and Decimal(price))
+    before = spark.createDataFrame([ticket(1, 1, 1, 5), ticket(1, 1, 1, 5), ticket(2, 1, 1, 5), ticket(3, 1, 1, None), ticket(4, 1, 1, None),
+                                    ticket(None, 1, 1, 5), ticket(None, 2, 1, 5)], table.schema)
+    after = spark.createDataFrame([ticket(1, 1, 1, 5), ticket(3, 1, 2, 6), ticket(4, 1, 1, None), ticket(5, 1, 1, 5), ticket(5, 1, 1, 5),
+                                   ticket(None, 1, 1, 5), ticket(None, 2, 3, 5)], table.schema)
+    changes = log_jobs.table_changes(table, before, after)
+    assert {(tuple(r.key), r.change, tuple(r.changed_columns), r.row and tuple(r.row)) for r in changes.collect()} == {
+        ((2, 1), "DELETE", (), None), ((3, 1), "UPDATE", ("id_booking", "purchase_price"), ticket(3, 1, 2, 6)),
+        ((5, 1), "INSERT", (), ticket(5, 1, 1, 5)), ((None, 2), "UPDATE", ("id_booking",), ticket(None, 2, 3, 5))}
+    assert changes.count() == 4
+    assert plan_text(log_jobs.table_changes(table, before, after)).count("Exchange ") == 1
+    assert log_jobs.table_changes(table, before.limit(0), after.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_sales_so_far(spark, scale):
     folder, day = data_dir(scale), dt.date(2026, 1, 1)
