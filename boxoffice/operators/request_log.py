@@ -230,7 +230,10 @@ def _account() -> Column:
 
 
 def _heads(state: State, requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """One line per request with the tests that do not depend on other requests."""
+    """One line per request with the tests that do not depend on other requests.
+
+    ``owners`` has the ``request_id`` of requests that name one person by id, and that person's ``owner``.
+    """
     shows = state.showing.select("id_event", "title", "ticket_price", F.lit(True).alias("known_event"))
     old = shows.select(F.col("id_event").alias("old_id_event"), F.col("title").alias("_title"), F.col("ticket_price").alias("_price"))
     users = state.user_account.select("id_user", F.lit(True).alias("_user")).distinct()
@@ -245,7 +248,7 @@ def _heads(state: State, requests: DataFrame, owners: DataFrame) -> DataFrame:
     rows = judged.drop("_shape")
     by_person = (rows.where(swap).join(old, "old_id_event", "left")
                  .unionByName(rows.where("kind = 'existing'").join(users, "id_user", "left"), allowMissingColumns=True)
-                 .unionByName(rows.where("kind = 'unregister'"), allowMissingColumns=True).join(owners, "id_participant", "left"))
+                 .unionByName(rows.where("kind = 'unregister'"), allowMissingColumns=True).join(owners, "request_id", "left"))
     others = judged.where(~F.coalesce(F.col("kind").isin(*BY_PERSON), F.lit(False))).join(users, "id_user", "left")
     rows = by_person.unionByName(others, allowMissingColumns=True).join(shows, "id_event", "left")
     fault = (F.when(swap & (ci("_title") != ci("title")), "TITLE_DIFFERS").when(swap & (F.col("_price") != F.col("ticket_price")), "PRICE_DIFFERS")
@@ -307,7 +310,7 @@ def request_lines(state: State, requests: DataFrame, as_of, known_people: int) -
         "account", F.lit(TICKETS).cast("bigint").alias("request_id"), F.lit(0).cast("bigint").alias("pos"), F.lit("ticket").alias("kind"),
         "id_event", F.col("id_participant").alias("person"))
 
-    heads = _heads(state, requests, owners.select("id_participant", "owner"))
+    heads = _heads(state, requests, listed.where(by_person).select("request_id", "owner"))
     lines = everyone.unionByName(heads, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True).unionByName(
         tickets, allowMissingColumns=True)
     return materialize(lines.select(*[F.col(c).cast(t).alias(c) for c, t in LINE.items()]))
@@ -359,26 +362,27 @@ def new_state(state: State, requests: DataFrame, happened: DataFrame, last_booki
     """
     done = happened.where("what = 'request'")
     accepted = F.col("status").isin(*REGISTERED)
-    bookings = ordering.assign_ids(done.where(accepted).select("request_id"), "request_id", last_booking, "id_booking")
+    times = requests.select("request_id", F.col("requested_at").alias("registration_date"))
+    bookings = ordering.assign_ids(done.where(accepted).select("request_id", F.col("account").alias("id_user")), "request_id", last_booking, "id_booking")
     added = happened.where("what = 'added'").select("maker", "maker_pos", "account", "ended")
     people = ordering.number_positions(added, "maker", "maker_pos", "number").withColumn("new_id", F.col("number") + last_person)
-    bookings, people = materialize(bookings), materialize(people)
+    bookings, people = materialize(bookings.join(times, "request_id")), materialize(people)
 
+    # Tickets gained and lost change several tables, so both are written down once.
     prices = state.showing.select("id_event", F.col("ticket_price").alias("purchase_price"))
-    times = requests.select("request_id", F.col("requested_at").alias("registration_date"))
     issued = (happened.where("what = 'issued' and not ended").select("request_id", "id_event", "person", "maker", "maker_pos")
               .join(people.select("maker", "maker_pos", "new_id"), ["maker", "maker_pos"], "left")
-              .join(bookings, "request_id").join(prices, "id_event").join(times, "request_id")
+              .join(bookings, "request_id").join(prices, "id_event")
               .withColumn("id_participant", F.coalesce("person", "new_id")))
-    ended = happened.where("what = 'ended'").select(F.col("person").alias("id_participant"), "id_event")
+    issued = materialize(issued.select("request_id", *state.registration.columns))
     pair = ["id_participant", "id_event"]
-    given_up = state.tickets.join(ended, pair, "left_semi")
-    registration = state.registration.join(ended, pair, "left_anti").unionByName(issued.select(state.registration.columns))
+    ended = happened.where("what = 'ended'").select(F.col("person").alias("id_participant"), "id_event")
+    given_up = materialize(state.tickets.join(ended, pair, "left_semi").select(*pair, "id_booking", "purchase_price"))
+    registration = state.registration.join(given_up.select(*pair), pair, "left_anti").unionByName(issued.drop("request_id"))
 
     totals = issued.groupBy("request_id").agg(F.sum("purchase_price").alias("total"))
-    new = (done.where(accepted).select("request_id", F.col("account").alias("id_user")).join(bookings, "request_id").join(times, "request_id")
-           .join(totals, "request_id", "left")
-           .select("id_booking", F.col("registration_date").alias("booking_date"), F.coalesce("total", F.lit(0)).alias("total_amount"), "id_user"))
+    new = bookings.join(totals, "request_id", "left").select(
+        "id_booking", F.col("registration_date").alias("booking_date"), F.coalesce("total", F.lit(0)).alias("total_amount"), "id_user")
     minus = given_up.groupBy("id_booking").agg(F.sum("purchase_price").alias("minus"))
     kept = state.booking.join(minus, "id_booking", "left").withColumn("total_amount", F.col("total_amount") - F.coalesce("minus", F.lit(0)))
     booking = kept.drop("minus").unionByName(new)
@@ -390,10 +394,10 @@ def new_state(state: State, requests: DataFrame, happened: DataFrame, last_booki
     removed = happened.where("what = 'removed'").select(F.col("person").alias("id_participant"))
     participant = state.participant.join(removed, "id_participant", "left_anti").unionByName(newcomers)
 
-    stored = state.tickets.select(F.col("id_participant").alias("person"), "id_event", F.col("id_booking").alias("_stored"))
+    stored = given_up.select(F.col("id_participant").alias("person"), "id_event", F.col("id_booking").alias("_stored"))
     issuer = bookings.select(F.col("request_id").alias("issuer"), F.col("id_booking").alias("_issued"))
     cancelled = F.col("status").isin(*CANCELLED)
-    outcomes = (done.join(bookings, "request_id", "left").join(issuer, "issuer", "left").join(stored, ["person", "id_event"], "left")
+    outcomes = (done.join(bookings.select("request_id", "id_booking"), "request_id", "left").join(issuer, "issuer", "left").join(stored, ["person", "id_event"], "left")
                 .join(requests.select("request_id", "kind"), "request_id")
                 .select("request_id", "kind", (accepted | cancelled).alias("accepted"), "status",
                         F.when(cancelled, F.coalesce("_issued", "_stored")).otherwise(F.col("id_booking")).alias("id_booking")))

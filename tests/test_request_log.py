@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators import request_log, seating
 from boxoffice.plans import log_jobs, stream_jobs
 from boxoffice.sources import schemas as S
-from boxoffice.sources.tables import State, load_state, table_path
+from boxoffice.sources.tables import State, load_state, requests_of, table_path
 from tests import serial_model as M
 from tests.conftest import data_dir
 
@@ -164,3 +164,15 @@ def test_streamed_requests_end_with_the_batch_outcomes(spark, tmp_path):
     requests.where("request_id > 150").coalesce(1).write.mode("append").parquet(target)
     for _ in range(2):  # the second time without new files
         check(spark, source, f"{out}/batches", stream_jobs.stream_ticket_requests(spark, folder, AS_OF, out))
+
+
+def test_cancelled_and_issued_tickets_are_looked_up_once(spark):
+    """Bookings and outcomes are made from the tickets that changed, without reading all stored ones again."""
+    folder = data_dir("sf0.001")
+    state, requests = load_state(spark, folder), requests_of(spark, folder, "ticket_requests")
+    happened = request_log.apply_requests(state, requests, AS_OF, 10**9)
+    new, outcomes = request_log.new_state(state, requests, happened, 10**9, 10**9)
+    stored = table_path(folder, "registration")
+    for result in (new.booking, outcomes):
+        assert not [f for f in result.inputFiles() if stored in f]
+    assert [f for f in new.registration.inputFiles() if stored in f]
