append_rows: Look up accepted rows once by id and once by text key

Symptom: Deciding which rows get their ids and names joined each table four times with its accepted rows, twice on whole rows, and dealt all rows anew for each of four window steps.
Evidence: On the tables of sf0.1 a run read 345,417 rows, shuffled 56 MB and held 0.06 GB of disk, with 40 exchanges and 17 joins in its plans.
Fix: Accepted rows keep the id and text key under which they were found, so they need not be found again. Window steps on the same key follow each other and share a shuffle. Working columns are no longer written with the decisions.
Effect: at 1 GB of input CPU 1096 -> 812 s, shuffle 5.67 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.89 GB, longest task 98 -> 91 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4767 -> 3460 s, shuffle 34.28 -> 21.47 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 11.36 GB, longest task 78 -> 69 s, peak JVM execution memory of a task 281 -> 344 MB; with hot keys, at 1 GB of input CPU 1012 -> 822 s, shuffle 5.64 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.89 GB, longest task 86 -> 89 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -82,19 +82,22 @@ APPEND_CHECKS = {"showing": "ticket_price < 0", "user_account": "NOT contains(lo
 
 
 def _first_holders(valid: DataFrame) -> DataFrame:
-    """``_turn`` of the rows that get their keys when taken in turn, each blocked by accepted rows only.
+    """The rows that get their keys when taken in turn, each blocked by accepted rows only.
 
     A row that comes first under both its keys is accepted, and blocks the rest of both sets.
     Rows that were behind a blocked one are looked at again until none is left.
     """
-    accepted, open_rows = [], valid
+    accepted, open_rows, columns = [], valid, ["_turn", "_id", "_key"]
+    by_id, by_key = Window.partitionBy("_id"), Window.partitionBy("_key")
     while True:
-        first = [F.min("_turn").over(Window.partitionBy(k)) for k in ("_id", "_key")]
-        rows = open_rows.withColumn("_first", (F.col("_turn") == first[0]) & (F.col("_turn") == first[1]))
-        held = [F.max("_first").over(Window.partitionBy(k)) for k in ("_id", "_key")]
-        rows = materialize(rows.withColumn("_held", held[0] | held[1]))
-        accepted.append(rows.filter("_first").select("_turn"))
-        open_rows = rows.filter("not _held").drop("_first", "_held")
+        # Both steps by key follow each other, so that rows are dealt by key only once.
+        rows = (open_rows.withColumn("_first_id", F.col("_turn") == F.min("_turn").over(by_id))
+                .withColumn("_first", F.col("_first_id") & (F.col("_turn") == F.min("_turn").over(by_key)))
+                .withColumn("_held_key", F.max("_first").over(by_key))
+                .withColumn("_held", F.col("_held_key") | F.max("_first").over(by_id)))
+        rows = materialize(rows.select(*columns, "_first", "_held"))
+        accepted.append(rows.filter("_first").select(*columns))
+        open_rows = rows.filter("not _held").select(*columns)
         if open_rows.isEmpty():
             return L.union_all(accepted)
 
@@ -110,18 +113,17 @@ def append_decisions(df: DataFrame, table: S.Table, after_dup: F.Column | None)
     rest = after_dup if after_dup is not None else F.lit(None).cast("string")
     keys = [ci(c) if c in S.CI_TEXT_KEYS else F.col(c) for c in APPEND_KEYS[table.name]]
     turn = F.struct(pk, *[c for c in table.column_names if c != pk])
-    d = materialize(df.distinct().withColumn("_pre", pre).withColumn("_rest", rest).withColumn("_turn", turn))
+    d = materialize(df.distinct().withColumn("_pre", pre).withColumn("_rest", rest)).withColumn("_turn", turn)
     valid = d.filter("_pre is null and _rest is null").select(
         "_turn", F.col(pk).alias("_id"), F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).alias("_key"))
-    holders = materialize(_first_holders(valid).withColumn("_holds", F.lit(True)))
-    d = d.join(holders, "_turn", "left")
-    by_id = holders.select(F.col(f"_turn.{pk}").alias("_id"), F.col("_turn").alias("_id_turn"))
-    held = valid.join(holders, "_turn").select("_key", F.col("_turn").alias("_key_turn"))
+    holders = _first_holders(valid)
+    by_id = holders.select("_id", F.col("_turn").alias("_id_turn"))
+    held = holders.select("_key", F.col("_turn").alias("_key_turn"))
     d = (d.withColumn("_id", F.col(pk)).withColumn("_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
          .join(by_id, "_id", "left").join(held, "_key", "left"))
     dup = F.coalesce(F.col("_turn") > F.col("_id_turn"), F.lit(False)) | F.coalesce(F.col("_turn") > F.col("_key_turn"), F.lit(False))
     reason = F.coalesce("_pre", F.when(dup, "DUPLICATE_KEY"), "_rest")
-    return d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return d.select(*table.column_names, reason.alias("reason"), reason.isNull().alias("accepted"))
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:

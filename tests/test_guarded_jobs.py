@@ -8,6 +8,7 @@ from boxoffice.plans import load_jobs, report_jobs
 from boxoffice.sources import schemas as S
 from boxoffice.sources.tables import State, table_path
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 DAY = dt.date(2026, 6, 2)
 
@@ -43,6 +44,15 @@ def test_appended_ids_and_names_are_held_by_accepted_rows_only(spark, tmp_path):
     assert shows == {1: "EXCEEDS_VENUE", 2: None, 3: "DUPLICATE_KEY", 4: "UNKNOWN_VENUE"}
 
 
+def test_accepted_rows_are_looked_up_once_by_id_and_once_by_name(spark):
+    """Names made up for the test; the third row only gets its name because the second is refused."""
+    rows = [(1, "A", "x"), (1, "B", "x"), (2, "b", "x"), (3, "B ", None), (4, "B", "x"), (4, "B", "x")]
+    decided = load_jobs.append_decisions(spark.createDataFrame(rows, S.BY_NAME["sponsor"].schema), S.BY_NAME["sponsor"], None)
+    assert plan_text(decided).count("Join ") == 2
+    assert sorted((r.id_sponsor, r.sponsor_name, r.reason or "") for r in decided.collect()) == [
+        (1, "A", ""), (1, "B", "DUPLICATE_KEY"), (2, "b", ""), (3, "B ", "NOT_NULL"), (4, "B", "DUPLICATE_KEY")]
+
+
 def test_a_showing_without_guests_loses_its_door_list(spark, tmp_path):
     folder, out = data_dir("sf0.01"), str(tmp_path / "lists")
     first = report_jobs.publish_guest_lists(spark, folder, on_date=DAY, out_dir=out)
